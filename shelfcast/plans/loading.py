@@ -79,7 +79,7 @@ def reload_all(spark: SparkSession, exp: ExportSet, wh: Warehouse, load_id: str
     wh.write_report("rejected_files", checks.filter(F.col("status") == "rejected"), load_id)
     rejected = wh.report("rejected_files", load_id).select("source_file")
     ok_files = exp.listing.select("source_file").join(rejected, "source_file", "left_anti")
-    wh.replace_staging(exp.staging(ok_files), ok_files, full=True)
+    wh.replace_staging(exp.staging(ok_files), ok_files, load_id, full=True)
     staged = wh.staging()
     lines = ingest.line_items(staged, exp.formats, exp.threshold)
     winners = ingest.first_wins(lines)
@@ -115,7 +115,7 @@ def load_new(spark: SparkSession, exp: ExportSet, wh: Warehouse, order: str = "n
     loaded_names = stored.select("source_file").distinct()
     todo = (exp.listing.join(rejected, "source_file", "left_anti")
             .join(loaded_names, "source_file", "left_anti"))
-    wh.replace_staging(exp.staging(todo), todo)
+    wh.replace_staging(exp.staging(todo), todo, load_id)
     staged = wh.staging().join(todo.select("source_file"), "source_file", "left_semi")
     lines = ingest.line_items(staged, exp.formats, exp.threshold)
     if order == "arrival":
@@ -149,7 +149,7 @@ def load_one_file(spark: SparkSession, exp: ExportSet, wh: Warehouse, file_name:
         return None
     load_id = f"file-{uuid.uuid4().hex}"
     wh.log_load(load_id, "started")
-    wh.replace_staging(exp.staging(target), target)
+    wh.replace_staging(exp.staging(target), target, load_id)
     staged = wh.staging().filter(F.col("source_file") == file_name)
     winners = ingest.first_wins(ingest.line_items(staged, exp.formats, exp.threshold))
     wh.write_line_items(ingest.not_stored(winners, wh.line_items(exclude_load=load_id)), load_id)

@@ -19,7 +19,8 @@ from shelfcast.functions.cleaning import MISSING_TOKENS, null_if_missing, strip_
 from shelfcast.session import broadcast_if_small
 
 CSV_SUFFIX = ".csv"
-MAX_FIELDS = 64
+# Widest record parsed; later fields are dropped. Exports have 30 fields.
+MAX_FIELDS = 32
 
 # Record-0 names of the fields a detail row is read through. The names are
 # those of the invoice-header row, so they do not describe the detail values:
@@ -72,12 +73,14 @@ def parse_records(records: DataFrame, max_fields: int = MAX_FIELDS) -> DataFrame
     schema = ", ".join(f"f{i} STRING" for i in range(max_fields))
     parsed = F.from_csv(F.col("record"), schema,
                         {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    fields = F.array(*[parsed.getField(f"f{i}") for i in range(max_fields)])
+    # Generators (here over one-element arrays, so one row per record) are
+    # optimizer barriers: the parse runs once per record instead of being
+    # inlined into each of its many later uses.
+    structs = records.select("source_file", "line_no", "record", F.explode(F.array(parsed)).alias("_p"))
+    fields = F.array(*[F.col("_p").getField(f"f{i}") for i in range(max_fields)])
     n = F.least(_field_count(F.col("record")), F.lit(max_fields))
-    return records.select(
-        "source_file", "line_no",
-        F.slice(fields, F.lit(1), n.cast("int")).alias("cells"),
-    )
+    cells = F.slice(fields, F.lit(1), n.cast("int"))
+    return structs.select("source_file", "line_no", F.explode(F.array(cells)).alias("cells"))
 
 
 def _position(header: Column, name: str) -> Column:

@@ -3,9 +3,11 @@
 The warehouse keeps Parquet tables under one root folder:
 
 * ``staging``: cleaned detail lines, duplicates kept, partitioned by
-  ``source_file``. Reloading a file overwrites its partition. A file that now
-  yields no line writes a single marker row (``line_no = -1``), so its old rows
-  are replaced too; readers never see markers.
+  ``load_id``, with a manifest ``staged_files`` of ``(source_file, load_id,
+  staged_at)``. Staging is keyed by file: readers see each file's rows from
+  its latest load only, so reloading a file replaces its rows, also when it
+  now yields none. One partition per load, not per file, keeps the number of
+  output folders independent of the number of exports.
 * ``line_items``: first-wins line items, partitioned by ``load_id``. A load
   overwrites only its own partition, so running it again is idempotent. An
   optional read-only *seed* DataFrame holds lines stored before the warehouse.
@@ -18,6 +20,7 @@ The warehouse keeps Parquet tables under one root folder:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +62,11 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("inserted_rows", T.LongType(), False),
     T.StructField("skipped_rows", T.LongType(), False),
 ])
+STAGED_FILES_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType(), False),
+    T.StructField("staged_at", T.TimestampType(), False),
+    T.StructField("load_id", T.StringType(), False),
+])
 REJECTED_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType(), False),
     T.StructField("status", T.StringType(), False),
@@ -101,7 +109,7 @@ class Warehouse:
         and the next write of a file adds the column to its partition.
         """
         out = []
-        for table, schema, part in (("staging", STAGING, "source_file"),
+        for table, schema, part in (("staging", _with_partition(STAGING, "load_id"), "load_id"),
                                     ("line_items", _with_partition(LINE_ITEMS, "load_id"), "load_id"),
                                     ("sku_weekly", WEEKLY, None)):
             created = not self._exists(table)
@@ -111,31 +119,46 @@ class Warehouse:
                     w = w.partitionBy(part)
                 w.parquet(self.path(table))
             out.append((table, self.path(table), created))
-        added = self._exists("staging") and "brand_raw" not in self.spark.read.parquet(self.path("staging")).columns
+        try:
+            stored_columns = self.spark.read.parquet(self.path("staging")).columns
+        except AnalysisException:  # no data files yet: the declared schema applies
+            stored_columns = [f.name for f in STAGING.fields]
+        added = "brand_raw" not in stored_columns
         rows = [(t, p, c, t == "staging" and added) for t, p, c in out]
         return self.spark.createDataFrame(rows, "table string, path string, created boolean, brand_column_added boolean")
 
     # -- staging -----------------------------------------------------------
+    def _staged_files(self) -> DataFrame:
+        return self._read("staged_files", STAGED_FILES_SCHEMA)
+
+    def current_staging_loads(self) -> DataFrame:
+        """``(source_file, load_id)``: the latest load that staged each file."""
+        m = self._staged_files()
+        return m.groupBy("source_file").agg(F.max_by("load_id", F.struct("staged_at", "load_id")).alias("load_id"))
+
     def staging(self) -> DataFrame:
-        return self._read("staging", STAGING).filter(F.col("line_no") >= 0).select(*STAGING_COLUMNS)
+        """Staging rows of each file's latest load only."""
+        rows = self._read("staging", _with_partition(STAGING, "load_id"))
+        return rows.join(self.current_staging_loads(), ["source_file", "load_id"], "left_semi").select(*STAGING_COLUMNS)
 
-    def replace_staging(self, rows: DataFrame, files: DataFrame, full: bool = False) -> None:
-        """Replace the staging rows of every file in ``files`` with ``rows``.
+    def replace_staging(self, rows: DataFrame, files: DataFrame, load_id: str, full: bool = False) -> None:
+        """Stage ``rows`` for every file in ``files`` under ``load_id``.
 
-        ``full`` empties the whole table first. Otherwise only the listed
-        files' partitions are overwritten; a file without rows gets a marker.
+        Every listed file is recorded in the manifest, also when it has no
+        rows now, so its earlier rows stop being current. Re-running the
+        same load overwrites its own partition. ``full`` empties the table.
         """
-        markers = (files.select("source_file").join(rows.select("source_file").distinct(), "source_file", "left_anti")
-                   .select("source_file", F.lit(-1).cast("long").alias("line_no")))
-        for c in STAGING_COLUMNS[2:]:
-            markers = markers.withColumn(c, F.lit(None).cast(STAGING[c].dataType))
-        data = rows.select(*STAGING_COLUMNS).unionByName(markers.select(*STAGING_COLUMNS))
-        # rebalance lets AQE split a file holding a large share of all rows.
-        w = data.hint("rebalance", "source_file").write.partitionBy("source_file")
-        if full:
-            w.mode("overwrite").parquet(self.path("staging"))
-        else:
-            w.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path("staging"))
+        data = rows.select(*STAGING_COLUMNS).withColumn("load_id", F.lit(load_id))
+        w = data.write.partitionBy("load_id").mode("overwrite")
+        if not full:
+            w = w.option("partitionOverwriteMode", "dynamic")
+        w.parquet(self.path("staging"))
+        manifest = (files.select("source_file").distinct()
+                    .withColumn("staged_at", F.current_timestamp()).withColumn("load_id", F.lit(load_id)))
+        mw = manifest.write.partitionBy("load_id").mode("overwrite")
+        if not full:
+            mw = mw.option("partitionOverwriteMode", "dynamic")
+        mw.parquet(self.path("staged_files"))
 
     # -- line items --------------------------------------------------------
     def own_line_items(self, exclude_load: str | None = None) -> DataFrame:
