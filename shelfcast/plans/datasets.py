@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators import evaluate as ev
 from shelfcast.operators import features as fx
 from shelfcast.operators.ordering import describe
 from shelfcast.schemas import MODEL_COLUMNS
@@ -116,3 +117,9 @@ def write_datasets(spark: SparkSession, folder: str) -> DataFrame:
         tables.write_datasets(t.train_rows, t.test_rows, out)
     train, test = tables.read_datasets(spark, out)
     return tables.with_split(train, test).select(*MODEL_COLUMNS, "split")
+
+
+def walk_forward_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive-forecast error on four successive six-row windows per product."""
+    rows = fx.drop_untrainable(fx.make_features(_weekly(spark, folder)))
+    return ev.walk_forward(rows, folds=4, test_weeks=fx.TEST_WEEKS, min_weeks=fx.MIN_WEEKS)

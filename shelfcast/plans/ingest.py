@@ -228,3 +228,23 @@ def worst_skus_from_invoices(spark: SparkSession, folder: str) -> DataFrame:
     weekly = weekly_rollup(TableFolder(spark, folder).invoice_lines)
     test = fx.build_datasets(weekly).filter(F.col("split") == "test")
     return ev.top_mae(ev.score_naive(test), k=10).select("sku_id", "mae")
+
+
+def jdbc_table_io(spark: SparkSession, folder: str) -> DataFrame:
+    """Append stored lines and their weekly roll-up to a database; read back.
+
+    The database is an embedded Derby database created in a fresh folder of
+    the shared folder; it lives inside this Spark process and opens no port.
+    Any JDBC URL works the same way.
+    """
+    from shelfcast.sources import jdbc
+
+    lines = TableFolder(spark, folder).invoice_lines
+    url = f"jdbc:derby:{new_work_dir(spark, 'jdbc')}/db;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    jdbc.append_line_items(lines, url, properties=props)
+    jdbc.append_weekly(weekly_rollup(jdbc.read_table(spark, url, "line_items", props)), url, properties=props)
+    weekly = jdbc.read_table(spark, url, "sku_weekly", props)
+    return weekly.select(
+        "week_start", "sku_id", F.col("units_week").cast("decimal(28,6)").alias("units_week"),
+        "avg_net_price", "avg_discount_pct", F.col("promo_flag_week").cast("int").alias("promo_flag_week"))
