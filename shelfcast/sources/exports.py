@@ -97,8 +97,7 @@ def file_layouts(cells: DataFrame) -> DataFrame:
     (true when position 28 or 29 carries a name) and ``header_ok``.
     """
     header = F.col("header")
-    missing = F.filter(F.array(*[F.lit(n) for n in REQUIRED_NAMES]),
-                       lambda x: ~F.array_contains(header, x))
+    missing = F.array_except(F.array(*[F.lit(n) for n in REQUIRED_NAMES]), header)
     named_fixed = (F.try_element_at(header, F.lit(DATE_POSITION + 1)).isNotNull()
                    | F.try_element_at(header, F.lit(QTY_POSITION + 1)).isNotNull())
     cols = [F.col("source_file"), header, _position(header, RECTYPE_NAME).alias("pos_rectype")]
