@@ -20,12 +20,17 @@ DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
 PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
+# White space removed from both ends of a field: space, tab, line feed,
+# carriage return, vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space, tabs and line breaks included.
 
-    ``F.trim`` only removes spaces, so a regular expression is used.
+    Plain ``F.trim`` only removes spaces, so the characters are given.
     """
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def null_if_missing(c: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:

@@ -46,8 +46,17 @@ DETAIL_FIELDS = ["inv_num", "invoice_date_raw", "sku_id_raw", "brand_raw",
 
 
 def csv_records(records: DataFrame, suffix: str = CSV_SUFFIX) -> DataFrame:
-    """Records of files whose name ends exactly (case-sensitive) in ``suffix``."""
-    return records.filter(F.col("source_file").endswith(suffix))
+    """Records of files whose name ends exactly (case-sensitive) in ``suffix``.
+
+    Parsing is CPU-bound; when the scan yields fewer splits than the cluster
+    has cores (a small table stored in few row groups), the records are spread
+    round-robin first. Large tables have plenty of splits and are not moved.
+    """
+    out = records.filter(F.col("source_file").endswith(suffix))
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        out = out.repartition(cores)
+    return out
 
 
 def csv_listing(listing: DataFrame, suffix: str = CSV_SUFFIX) -> DataFrame:
