@@ -257,3 +257,134 @@ WORST_SKUS_FROM_INVOICES = WEEKLY_DEMAND.replace("SELECT date_trunc", "WITH sku_
     + ")\n" + _FEATURES.replace("WITH w AS (", ", w AS (", 1) + """
 SELECT sku_id, avg(abs(target_next_week - lag_1)) AS mae FROM split WHERE split = 'test'
 GROUP BY sku_id ORDER BY mae DESC, sku_id LIMIT 10"""
+
+# -- invoice exports ------------------------------------------------------------
+# The CSV split is an RE2 pattern over the record plus a trailing comma: each
+# field is either a quoted run (doubled quotes inside) or unquoted text.
+
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+_TOKENS = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'nan', 'NaN', '#N/A', '<NA>')"
+
+
+def _num(v: str) -> str:
+    t = f"trim(replace({v}, ',', ''), {_WS})"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+            f"THEN TRY_CAST({t} AS DECIMAL(18,6)) END")
+
+
+def _date(v: str) -> str:
+    t = f"trim({v}, {_WS})"
+    return (f"coalesce(CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"THEN try_strptime({t}, '%m/%d/%Y') END, "
+            f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN try_strptime({t}, '%Y-%m-%d') END)::DATE")
+
+
+def _tok(v: str) -> str:
+    return f"CASE WHEN {v} IN {_TOKENS} THEN NULL ELSE {v} END"
+
+
+_EXPORTS = f"""
+WITH rec AS (
+  SELECT source_file, line_no,
+         list_transform(regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
+           lambda x: CASE WHEN x = '' OR x = '""' THEN NULL
+                     WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS cells
+  FROM invoice_records WHERE ends_with(source_file, '.csv')),
+hdr AS (
+  SELECT source_file, cells AS header,
+         list_position(cells, 'RecType') AS p_rec, list_position(cells, 'InvNum') AS p_inv,
+         list_position(cells, 'InvoiceDate') AS p_sku, list_position(cells, 'CustAddr1') AS p_brand,
+         list_position(cells, 'CustAddr2') AS p_desc, list_position(cells, 'Trip') AS p_reg,
+         list_position(cells, 'ZipCode') AS p_net,
+         list_filter(['InvNum', 'InvoiceDate', 'CustAddr2', 'Trip', 'ZipCode'], lambda n: NOT list_contains(cells, n)) AS missing,
+         (cells[29] IS NOT NULL OR cells[30] IS NOT NULL) AS named_fixed
+  FROM rec WHERE line_no = 0),
+det AS (
+  SELECT r.source_file, r.line_no, r.cells[h.p_rec] AS rec_type, h.*, r.cells
+  FROM rec r JOIN hdr h USING (source_file)
+  WHERE trim(r.cells[h.p_rec], {_WS}) = 'Detail'),
+fields AS (
+  SELECT source_file, line_no,
+         {_tok('cells[p_inv]')} AS inv_num, {_tok('cells[29]')} AS invoice_date_raw,
+         {_tok('cells[p_sku]')} AS sku_id_raw, {_tok('cells[p_brand]')} AS brand_raw,
+         {_tok('cells[p_desc]')} AS description_raw, {_tok('cells[30]')} AS qty_raw,
+         {_tok('cells[p_reg]')} AS reg_unit_raw, {_tok('cells[p_net]')} AS net_unit_raw,
+         len(missing) = 0 AND NOT named_fixed AS header_ok
+  FROM det),
+listing AS (SELECT file_name AS source_file FROM export_files WHERE ends_with(file_name, '.csv')),
+checks AS (
+  SELECT l.source_file,
+         CASE WHEN coalesce(c.n_records, 0) = 0 THEN 'empty file'
+              WHEN coalesce(d.n_detail, 0) = 0 THEN 'no detail rows'
+              WHEN len(h.missing) > 0 THEN 'missing columns: ' || array_to_string(h.missing, ', ')
+              WHEN h.named_fixed THEN 'position 28 or 29 is named' END AS reason
+  FROM listing l
+  LEFT JOIN (SELECT source_file, count(*) AS n_records FROM rec GROUP BY 1) c USING (source_file)
+  LEFT JOIN (SELECT source_file, count(*) AS n_detail FROM det GROUP BY 1) d USING (source_file)
+  LEFT JOIN hdr h USING (source_file)),
+accepted AS (SELECT source_file FROM checks WHERE reason IS NULL),
+staged AS (
+  SELECT f.*, {_num('qty_raw')} AS qty, {_num('reg_unit_raw')} AS reg, {_num('net_unit_raw')} AS net,
+         {_date('invoice_date_raw')} AS invoice_date
+  FROM fields f WHERE source_file IN (SELECT source_file FROM accepted)),
+complete AS (
+  SELECT * FROM staged
+  WHERE inv_num IS NOT NULL AND sku_id_raw IS NOT NULL AND invoice_date IS NOT NULL AND qty IS NOT NULL),
+lines AS (
+  SELECT source_file, line_no, inv_num AS invoice_num, invoice_date, sku_id_raw AS sku_id,
+         description_raw AS description, qty AS units, reg AS reg_unit_price, net AS net_unit_price,
+         pct AS discount_pct, CASE WHEN pct > 30 THEN 1 ELSE 0 END AS promo_flag
+  FROM (SELECT *, round_even(greatest(CASE WHEN reg::DOUBLE > 0 AND net IS NOT NULL
+                    THEN (reg::DOUBLE - net::DOUBLE) / reg::DOUBLE * 100.0 ELSE 0.0 END, 0.0), 0)::INTEGER AS pct
+        FROM complete)),
+firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY invoice_num, sku_id ORDER BY source_file, line_no) AS rn FROM lines)
+  WHERE rn = 1)
+"""
+
+_LINE_COLS = """source_file, line_no, invoice_num, invoice_date, sku_id, description, units,
+  reg_unit_price, net_unit_price, discount_pct, promo_flag"""
+
+SCAN_INVOICE_EXPORTS = _EXPORTS + "SELECT source_file, line_no, cells FROM rec"
+FILTER_DETAIL_RECORDS = _EXPORTS + "SELECT source_file, line_no, rec_type FROM det"
+MAP_DETAIL_COLUMNS = _EXPORTS + """
+SELECT source_file, line_no, inv_num, invoice_date_raw, sku_id_raw, brand_raw, description_raw,
+       qty_raw, reg_unit_raw, net_unit_raw FROM fields"""
+CLEAN_NUMERIC_COLUMNS = _EXPORTS + f"""
+SELECT source_file, line_no, {_num('qty_raw')} AS qty, {_num('reg_unit_raw')} AS reg_unit,
+       {_num('net_unit_raw')} AS net_unit FROM fields"""
+CLEAN_INVOICE_DATES = _EXPORTS + f"SELECT source_file, line_no, {_date('invoice_date_raw')} AS invoice_date FROM fields"
+VALIDATE_INVOICE_FILES = _EXPORTS + """
+SELECT source_file, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason FROM checks"""
+DROP_INCOMPLETE_LINES = _EXPORTS + "SELECT source_file, line_no FROM complete"
+DISCOUNT_PCT = _EXPORTS + "SELECT source_file, line_no, discount_pct FROM lines"
+PROMO_FLAG = _EXPORTS + "SELECT source_file, line_no, discount_pct, promo_flag FROM lines"
+REPLACE_STAGING_FILE = _EXPORTS + """
+SELECT source_file, line_no, inv_num, invoice_date_raw, sku_id_raw, description_raw, brand_raw,
+       qty AS qty_raw, reg AS reg_unit_raw, net AS net_unit_raw FROM complete"""
+DEDUPE_LINE_ITEMS = _EXPORTS + f"SELECT {_LINE_COLS} FROM firsts"
+INSERT_NEW_LINE_ITEMS = _EXPORTS + f"""
+SELECT {_LINE_COLS} FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM invoice_lines s WHERE s.invoice_num = f.invoice_num AND s.sku_id = f.sku_id)"""
+LOAD_NEW_EXPORTS = _EXPORTS + f""",
+todo AS (SELECT source_file FROM accepted
+         WHERE source_file NOT IN (SELECT DISTINCT source_file FROM invoice_lines WHERE source_file IS NOT NULL)),
+new_firsts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY invoice_num, sku_id ORDER BY source_file, line_no) AS rn
+    FROM lines WHERE source_file IN (SELECT source_file FROM todo))
+  WHERE rn = 1)
+SELECT {_LINE_COLS} FROM new_firsts f
+WHERE NOT EXISTS (SELECT 1 FROM invoice_lines s WHERE s.invoice_num = f.invoice_num AND s.sku_id = f.sku_id)"""
+LOAD_AUDIT = _EXPORTS + """
+SELECT a.source_file, count(c.line_no) AS staged_rows,
+       (SELECT count(*) FROM firsts f WHERE f.source_file = a.source_file) AS inserted_rows,
+       count(c.line_no) - (SELECT count(*) FROM firsts f WHERE f.source_file = a.source_file) AS skipped_rows
+FROM accepted a LEFT JOIN complete c USING (source_file) GROUP BY a.source_file"""
+RELOAD_ALL_INVOICES = _EXPORTS + """
+SELECT date_trunc('week', invoice_date)::DATE AS week_start, sku_id, sum(units) AS units_week,
+       avg(net_unit_price)::DOUBLE AS avg_net_price, avg(discount_pct)::DOUBLE AS avg_discount_pct,
+       max(promo_flag)::INTEGER AS promo_flag_week
+FROM firsts GROUP BY 1, 2"""
