@@ -31,7 +31,8 @@ def _exports(spark: SparkSession, folder: str) -> ExportSet:
 
 def scan_invoice_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every '.csv' export split into its CSV fields."""
-    return exports.parse_records(exports.csv_records(TableFolder(spark, folder).invoice_records))
+    return exports.parse_records(exports.csv_records(TableFolder(spark, folder).invoice_records),
+                                 exact_length=True)
 
 
 def _all_csv_layouts(spark: SparkSession, folder: str):
@@ -143,9 +144,12 @@ def load_new_exports(spark: SparkSession, folder: str) -> DataFrame:
 def load_invoice_file(spark: SparkSession, folder: str) -> DataFrame:
     """Load the newest accepted export by name, as the single-file command does."""
     t = TableFolder(spark, folder)
-    exp = ExportSet.read(t.invoice_records, t.export_files)
+    name = _newest_accepted(ExportSet.read(t.invoice_records, t.export_files))
+    # Only the named file's records are read: the filter reaches the scan.
+    one = ExportSet.read(t.invoice_records.filter(F.col("source_file") == name),
+                         t.export_files.filter(F.col("file_name") == name))
     wh = Warehouse(spark, new_work_dir(spark, "load_invoice_file"), seed_line_items=t.invoice_lines)
-    load_id = load_one_file(spark, exp, wh, _newest_accepted(exp))
+    load_id = load_one_file(spark, one, wh, name)
     if load_id is None:
         return spark.createDataFrame([], wh.own_line_items().select(*LINE_ITEM_COLUMNS).schema)
     return wh.own_line_items().filter(F.col("load_id") == load_id).select(*LINE_ITEM_COLUMNS)

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ class ExportSet:
     bound: int           # proven upper bound on the number of layouts
     formats: Sequence[str] = DATE_FORMATS
     threshold: int = PROMO_THRESHOLD
+    _details: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
     def read(cls, records: DataFrame, listing: DataFrame, formats: Sequence[str] = DATE_FORMATS,
@@ -42,23 +44,47 @@ class ExportSet:
         bound = files.count()
         return cls(files, cells, layouts, bound, formats, threshold)
 
-    def validation(self) -> DataFrame:
-        return exports.validate_files(self.listing, self.cells, self.layouts, self.bound)
+    def details(self) -> DataFrame:
+        """Detail fields of every listed file with a header, with ``header_ok``.
+
+        This is the one full parse of the records; validation and staging
+        both read it, so a job that needs both persists it once.
+        """
+        if self._details is not None:
+            return self._details
+        return exports.detail_fields(self.cells, self.layouts, self.bound, extra=("header_ok",))
+
+    def persist(self) -> "ExportSet":
+        """The same exports with the parsed detail rows kept for reuse.
 
-    def fields(self, layouts: DataFrame | None = None) -> DataFrame:
-        """Detail fields of the files whose header passes (all '.csv' files by default)."""
-        return exports.detail_fields(self.cells, self.layouts if layouts is None else layouts, self.bound)
+        ``MEMORY_AND_DISK`` spills rather than fails, and lost blocks are
+        recomputed from lineage if an executor goes away.
+        """
+        if self._details is None:
+            # layouts (one row per file) feed both the details and the checks.
+            self.layouts = self.layouts.persist(StorageLevel.MEMORY_AND_DISK)
+            self._details = self.details().persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist(self) -> None:
+        if self._details is not None:
+            self._details.unpersist()
+            self.layouts.unpersist()
+            self._details = None
+
+    def validation(self) -> DataFrame:
+        return exports.validate_files(self.listing, self.layouts, self.details())
 
     def accepted_fields(self, files: DataFrame | None = None) -> DataFrame:
         """Detail fields of loadable files, optionally only those in ``files``.
 
         Header checks decide here; an empty file or one without detail rows
-        yields no fields anyway, so no record pass is needed for them.
+        yields no fields anyway.
         """
-        ok = self.layouts.filter("header_ok")
+        rows = self.details().filter(F.col("header_ok"))
         if files is not None:
-            ok = ok.join(files.select("source_file"), "source_file", "left_semi")
-        return self.fields(ok)
+            rows = rows.join(files.select("source_file"), "source_file", "left_semi")
+        return rows.drop("header_ok")
 
     def staging(self, files: DataFrame | None = None) -> DataFrame:
         return ingest.staging_rows(self.accepted_fields(files), self.formats)
@@ -75,6 +101,7 @@ def reload_all(spark: SparkSession, exp: ExportSet, wh: Warehouse, load_id: str
     """
     if exp.bound == 0:
         return {"load_id": None}
+    exp.persist()
     checks = exp.validation()
     wh.write_report("rejected_files", checks.filter(F.col("status") == "rejected"), load_id)
     rejected = wh.report("rejected_files", load_id).select("source_file")
@@ -87,6 +114,7 @@ def reload_all(spark: SparkSession, exp: ExportSet, wh: Warehouse, load_id: str
     stored = wh.own_line_items().filter(F.col("load_id") == load_id)
     audit = ingest.load_audit(staged, stored, ok_files)
     wh.write_report("load_audit", audit, load_id)
+    exp.unpersist()
     wh.write_weekly(weekly_demand(wh.line_items()))
     return {"load_id": load_id}
 
@@ -109,6 +137,7 @@ def load_new(spark: SparkSession, exp: ExportSet, wh: Warehouse, order: str = "n
     if load_id != pending:
         wh.log_load(load_id, "started")
     stored = wh.line_items(exclude_load=load_id)
+    exp.persist()
     checks = exp.validation()
     wh.write_report("rejected_files", checks.filter(F.col("status") == "rejected"), load_id)
     rejected = wh.report("rejected_files", load_id).select("source_file")
@@ -128,6 +157,7 @@ def load_new(spark: SparkSession, exp: ExportSet, wh: Warehouse, order: str = "n
     mine = wh.own_line_items().filter(F.col("load_id") == load_id)
     audit = ingest.load_audit(staged, mine, todo)
     wh.write_report("load_audit", audit, load_id)
+    exp.unpersist()
     wh.log_load(load_id, "committed")
     return load_id
 
@@ -139,7 +169,7 @@ def load_one_file(spark: SparkSession, exp: ExportSet, wh: Warehouse, file_name:
     that already has stored lines loads nothing and returns None.
     """
     target = exp.listing.filter(F.col("source_file") == file_name)
-    checks = exports.validate_files(target, exp.cells, exp.layouts, exp.bound).collect()
+    checks = exports.validate_files(target, exp.layouts, exp.details()).collect()
     if not checks:
         raise FileNotFoundError(f"no export named {file_name!r}")
     if checks[0]["status"] != "accepted":

@@ -71,13 +71,18 @@ def _field_count(record: Column) -> Column:
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + F.lit(1)
 
 
-def parse_records(records: DataFrame, max_fields: int = MAX_FIELDS) -> DataFrame:
+def parse_records(records: DataFrame, max_fields: int = MAX_FIELDS, exact_length: bool = False) -> DataFrame:
     """``(source_file, line_no, cells)``: each record split into its CSV fields.
 
     Comma separated, ``"`` quoting, ``""`` is one quote inside quotes, and a
     quoted field may hold commas and line breaks. Quotes are removed, white
     space kept, empty fields are null and any other text (``NA`` too) stays.
     Parsing is the JVM's CSV parser through ``from_csv``.
+
+    Without ``exact_length`` the array has ``max_fields`` entries, padded
+    with nulls, which is all that reading fields by position needs; with it
+    the array is cut to the record's own field count (an extra scan of the
+    text, so only for outputs that show the cells).
     """
     schema = ", ".join(f"f{i} STRING" for i in range(max_fields))
     parsed = F.from_csv(F.col("record"), schema,
@@ -87,8 +92,11 @@ def parse_records(records: DataFrame, max_fields: int = MAX_FIELDS) -> DataFrame
     # inlined into each of its many later uses.
     structs = records.select("source_file", "line_no", "record", F.explode(F.array(parsed)).alias("_p"))
     fields = F.array(*[F.col("_p").getField(f"f{i}") for i in range(max_fields)])
-    n = F.least(_field_count(F.col("record")), F.lit(max_fields))
-    cells = F.slice(fields, F.lit(1), n.cast("int"))
+    if exact_length:
+        n = F.least(_field_count(F.col("record")), F.lit(max_fields))
+        cells = F.slice(fields, F.lit(1), n.cast("int"))
+    else:
+        cells = fields
     return structs.select("source_file", "line_no", F.explode(F.array(cells)).alias("cells"))
 
 
@@ -139,7 +147,7 @@ def detail_records(cells: DataFrame, layouts: DataFrame, bound_rows: int) -> Dat
 
 
 def detail_fields(cells: DataFrame, layouts: DataFrame, bound_rows: int,
-                  tokens=MISSING_TOKENS) -> DataFrame:
+                  tokens=MISSING_TOKENS, extra: tuple[str, ...] = ()) -> DataFrame:
     """The eight invoice-line fields of each detail row, as text.
 
     Each file is read through its own record-0 names; positions 28 and 29
@@ -161,26 +169,26 @@ def detail_fields(cells: DataFrame, layouts: DataFrame, bound_rows: int,
         else:
             pos = F.col(f"pos_{field}")
         out.append(pick(pos).alias(field))
+    out += [F.col(c) for c in extra]
     return joined.filter(is_detail(_rec_type(cells_c))).select(*out)
 
 
-def validate_files(listing: DataFrame, cells: DataFrame, layouts: DataFrame,
-                   bound_rows: int) -> DataFrame:
+def validate_files(listing: DataFrame, layouts: DataFrame, details: DataFrame) -> DataFrame:
     """``(source_file, status, reason)`` for every listed file.
 
     A file is rejected when it has no records, no detail row, lacks one of
     the required names, or names position 28 or 29. Checks run in that
     order and the first failure is the reason; other files are unaffected.
+    ``details`` holds the detail rows of every file (any header); a file
+    with records always has record 0, so "no records" means "no layout".
     """
-    joined = with_layout(cells, layouts.select("source_file", "pos_rectype"), bound_rows)
-    counts = (joined.groupBy("source_file")
-              .agg(F.count(F.lit(1)).alias("n_records"),
-                   F.count_if(is_detail(_rec_type(F.col("cells")))).alias("n_detail")))
+    counts = details.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_detail"))
     base = (listing.select("source_file")
-            .join(counts, "source_file", "left")
-            .join(layouts.select("source_file", "missing_names", "names_unnamed"), "source_file", "left"))
-    reason = (F.when(F.coalesce(F.col("n_records"), F.lit(0)) == 0, F.lit("empty file"))
-              .when(F.col("n_detail") == 0, F.lit("no detail rows"))
+            .join(layouts.select("source_file", "missing_names", "names_unnamed",
+                                 F.lit(True).alias("has_records")), "source_file", "left")
+            .join(counts, "source_file", "left"))
+    reason = (F.when(F.col("has_records").isNull(), F.lit("empty file"))
+              .when(F.coalesce(F.col("n_detail"), F.lit(0)) == 0, F.lit("no detail rows"))
               .when(F.size("missing_names") > 0,
                     F.concat(F.lit("missing columns: "), F.array_join("missing_names", ", ")))
               .when(F.col("names_unnamed"), F.lit("position 28 or 29 is named")))
