@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.cleaning import DATE_FORMATS, parse_date, parse_decimal
 from shelfcast.functions.pricing import PROMO_THRESHOLD, discount_pct, promo_flag
 from shelfcast.schemas import LINE_ITEM_COLUMNS, STAGING_COLUMNS
+from shelfcast.session import BROADCAST_MAX_ROWS
 
 KEY = ["invoice_num", "sku_id"]
 
@@ -85,9 +86,21 @@ def first_wins(lines: DataFrame, order: Sequence[str] = ("source_file", "line_no
     return agg.select(*key, *[F.col(f"_w.{c}").alias(c) for c in order + rest])
 
 
-def not_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """Incoming rows whose key has no stored row; stored rows always win."""
-    return incoming.join(stored.select(*key), list(key), "left_anti")
+def not_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str] = KEY,
+               incoming_rows: int | None = None) -> DataFrame:
+    """Incoming rows whose key has no stored row; stored rows always win.
+
+    With ``incoming_rows``, a proven bound on the incoming rows under the
+    broadcast limit, the incoming keys are broadcast to filter the stored
+    keys map-side first: an incremental load then never shuffles the whole
+    fact table, only the few stored keys that collide with new ones.
+    """
+    key = list(key)
+    if incoming_rows is not None and incoming_rows <= BROADCAST_MAX_ROWS:
+        new_keys = incoming.select(*key)
+        colliding = stored.select(*key).join(F.broadcast(new_keys), key, "left_semi")
+        return incoming.join(colliding, key, "left_anti")
+    return incoming.join(stored.select(*key), key, "left_anti")
 
 
 def stored_file_counts(listing: DataFrame, stored: DataFrame) -> DataFrame:

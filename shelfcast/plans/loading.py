@@ -44,6 +44,18 @@ class ExportSet:
         bound = files.count()
         return cls(files, cells, layouts, bound, formats, threshold)
 
+    @classmethod
+    def read_folder(cls, spark: SparkSession, path: str, formats: Sequence[str] = DATE_FORMATS,
+                    threshold: int = PROMO_THRESHOLD) -> "ExportSet":
+        """Exports straight from a folder of CSV files (see ``sources.export_folder``)."""
+        from shelfcast.sources import export_folder
+
+        files = exports.csv_listing(export_folder.list_folder(spark, path))
+        bound = files.count()
+        cells = export_folder.read_folder_cells(spark, path, bound)
+        layouts = exports.file_layouts(cells).join(files.select("source_file"), "source_file", "left_semi")
+        return cls(files, cells, layouts, bound, formats, threshold)
+
     def details(self) -> DataFrame:
         """Detail fields of every listed file with a header, with ``header_ok``.
 
@@ -152,7 +164,8 @@ def load_new(spark: SparkSession, exp: ExportSet, wh: Warehouse, order: str = "n
         winners = ingest.first_wins(lines, order=("arrived_at", "source_file", "line_no")).drop("arrived_at")
     else:
         winners = ingest.first_wins(lines)
-    inserted = ingest.not_stored(winners, stored)
+    # Staged rows are already written, so their count is a cheap, proven bound.
+    inserted = ingest.not_stored(winners, stored, incoming_rows=staged.count())
     wh.write_line_items(inserted, load_id)
     mine = wh.own_line_items().filter(F.col("load_id") == load_id)
     audit = ingest.load_audit(staged, mine, todo)
@@ -182,7 +195,8 @@ def load_one_file(spark: SparkSession, exp: ExportSet, wh: Warehouse, file_name:
     wh.replace_staging(exp.staging(target), target, load_id)
     staged = wh.staging().filter(F.col("source_file") == file_name)
     winners = ingest.first_wins(ingest.line_items(staged, exp.formats, exp.threshold))
-    wh.write_line_items(ingest.not_stored(winners, wh.line_items(exclude_load=load_id)), load_id)
+    wh.write_line_items(ingest.not_stored(winners, wh.line_items(exclude_load=load_id),
+                                          incoming_rows=staged.count()), load_id)
     mine = wh.own_line_items().filter(F.col("load_id") == load_id)
     wh.write_report("load_audit", ingest.load_audit(staged, mine, target), load_id)
     wh.log_load(load_id, "committed")

@@ -191,7 +191,7 @@ class Warehouse:
 
     # -- reports and load log ------------------------------------------------
     def write_report(self, table: str, rows: DataFrame, load_id: str) -> None:
-        (rows.withColumn("load_id", F.lit(load_id)).coalesce(1).write.partitionBy("load_id").mode("overwrite")
+        (rows.withColumn("load_id", F.lit(load_id)).write.partitionBy("load_id").mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(table)))
 
     def report(self, table: str, load_id: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from shelfcast.functions.pricing import discount_pct, promo_flag
 from shelfcast.operators import ingest
 from shelfcast.plans.loading import ExportSet, load_new, reload_all
 from shelfcast.sources.tables import Warehouse
+from tests.conftest import same_rows
 
 FULL = ["RecType", "InvNum", "InvoiceDate", "CustAddr1", "CustAddr2", "Trip", "ZipCode"] + \
        [f"Pad{i}" for i in range(7, 28)] + ["", ""]
@@ -162,3 +163,18 @@ def test_numbers_dates_and_tokens(spark):
     assert [None if r["q"] is None else float(r["q"]) for r in got] == [1200, 3, None, None, None, None, None]
     assert [r["d"] for r in got] == [date(2026, 2, 16), date(2026, 2, 16), None, None, date(2026, 2, 3), None, None]
     assert [r["t"] for r in got][3:6] == ["12f", None, None]
+
+
+def test_folder_of_files_loads_like_the_records_table(spark, exports_df, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    for name, recs in FILES.items():
+        (folder / name).write_text("\n".join(recs) + "\n")
+    (folder / "e.csv").write_text("")  # an empty export
+    (folder / "f.csv.part").write_text("\n".join(FILES["a.csv"]) + "\n")  # not an export yet
+    from_folder = ExportSet.read_folder(spark, str(folder))
+    from_table = ExportSet.read(*exports_df)
+    status = {r["source_file"]: r["status"] for r in from_folder.validation().collect()}
+    assert status == {"a.csv": "accepted", "b.csv": "accepted", "c.csv": "rejected",
+                      "d.csv": "rejected", "e.csv": "rejected"}
+    same_rows(from_folder.lines().collect(), from_table.lines().collect())
