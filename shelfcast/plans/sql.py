@@ -388,3 +388,14 @@ SELECT date_trunc('week', invoice_date)::DATE AS week_start, sku_id, sum(units)
        avg(net_unit_price)::DOUBLE AS avg_net_price, avg(discount_pct)::DOUBLE AS avg_discount_pct,
        max(promo_flag)::INTEGER AS promo_flag_week
 FROM firsts GROUP BY 1, 2"""
+
+EXPORTS_TO_NAIVE_METRICS = _EXPORTS + """,
+sku_weeks AS (
+  SELECT date_trunc('week', invoice_date)::DATE AS week_start, sku_id, sum(units) AS units_week,
+         avg(net_unit_price)::DOUBLE AS avg_net_price, avg(discount_pct)::DOUBLE AS avg_discount_pct,
+         max(promo_flag)::INTEGER AS promo_flag_week
+  FROM firsts GROUP BY 1, 2)
+""" + _FEATURES.replace("WITH w AS (", ", w AS (", 1) + """
+SELECT count(*) AS n_rows, count(DISTINCT sku_id) AS n_skus, avg(abs(target_next_week - lag_1)) AS mae,
+       sqrt(avg((target_next_week - lag_1) * (target_next_week - lag_1))) AS rmse
+FROM split WHERE split = 'test'"""
