@@ -150,6 +150,9 @@ def load_invoice_file(spark: SparkSession, folder: str) -> DataFrame:
                          t.export_files.filter(F.col("file_name") == name))
     wh = Warehouse(spark, new_work_dir(spark, "load_invoice_file"), seed_line_items=t.invoice_lines)
     load_id = load_one_file(spark, one, wh, name)
+    for r in wh.report("load_audit", load_id).collect() if load_id else []:
+        print(f"{r['source_file']}: staged {r['staged_rows']}, inserted {r['inserted_rows']}, "
+              f"skipped {r['skipped_rows']}")
     if load_id is None:
         return spark.createDataFrame([], wh.own_line_items().select(*LINE_ITEM_COLUMNS).schema)
     return wh.own_line_items().filter(F.col("load_id") == load_id).select(*LINE_ITEM_COLUMNS)
