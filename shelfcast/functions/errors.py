@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # original analysis wrote them even though discounts are stored in percent;
 # the second are the percent edges the labels describe.
 BUCKET_LABELS = ("0%", "0-5%", "5-10%", "10-20%", "20%+")
-REFERENCE_EDGES = (-0.0001, 0.0, 0.05, 0.10, 0.20, 1.00)
+FRACTION_EDGES = (-0.0001, 0.0, 0.05, 0.10, 0.20, 1.00)
 PERCENT_EDGES = (-0.0001, 0.0, 5.0, 10.0, 20.0, 100.0)
 
 
@@ -24,7 +24,7 @@ def squared_error(actual: Column, prediction: Column) -> Column:
     return d * d
 
 
-def discount_bucket(c: Column, edges: Sequence[float] = REFERENCE_EDGES,
+def discount_bucket(c: Column, edges: Sequence[float] = FRACTION_EDGES,
                     labels: Sequence[str] = BUCKET_LABELS) -> Column:
     """Label of the right-closed bin ``lo < v <= hi`` holding ``c``, else null."""
     if len(edges) != len(labels) + 1:

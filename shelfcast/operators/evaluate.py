@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.errors import (
-    BUCKET_LABELS, REFERENCE_EDGES, abs_error, discount_bucket, squared_error,
+    BUCKET_LABELS, FRACTION_EDGES, abs_error, discount_bucket, squared_error,
 )
 from shelfcast.operators.ordering import describe, top_k, with_rank
 
@@ -164,12 +164,12 @@ def error_by_promo(scored: DataFrame, actual: str = ACTUAL) -> DataFrame:
     ).orderBy("promo_flag_week")
 
 
-def with_discount_bucket(rows: DataFrame, edges: Sequence[float] = REFERENCE_EDGES,
+def with_discount_bucket(rows: DataFrame, edges: Sequence[float] = FRACTION_EDGES,
                          labels: Sequence[str] = BUCKET_LABELS) -> DataFrame:
     return rows.withColumn("discount_bucket", discount_bucket(F.col("avg_discount_pct"), edges, labels))
 
 
-def error_by_discount(scored: DataFrame, edges: Sequence[float] = REFERENCE_EDGES,
+def error_by_discount(scored: DataFrame, edges: Sequence[float] = FRACTION_EDGES,
                       labels: Sequence[str] = BUCKET_LABELS, actual: str = ACTUAL) -> DataFrame:
     """Per bucket: rows, mean error, mean actual; empty buckets shown with 0 rows."""
     spark = scored.sparkSession

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.errors import PERCENT_EDGES, REFERENCE_EDGES
+from shelfcast.functions.errors import PERCENT_EDGES, FRACTION_EDGES
 from shelfcast.operators import evaluate as ev
 from shelfcast.session import ensure_checkpoint_dir
 from shelfcast.sources.tables import TableFolder
@@ -87,8 +87,8 @@ def error_by_promo(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discount_bucket(spark: SparkSession, folder: str) -> DataFrame:
-    """Buckets with the original fractional edges (see :mod:`functions.errors`)."""
-    return ev.with_discount_bucket(TableFolder(spark, folder).test_rows, REFERENCE_EDGES).select(
+    """Buckets with the fractional edges (see :mod:`functions.errors`)."""
+    return ev.with_discount_bucket(TableFolder(spark, folder).test_rows, FRACTION_EDGES).select(
         "week_start", "sku_id", "avg_discount_pct", "discount_bucket")
 
 
@@ -99,7 +99,7 @@ def discount_bucket_percent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def error_by_discount(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.error_by_discount(_scored(spark, folder), REFERENCE_EDGES)
+    return ev.error_by_discount(_scored(spark, folder), FRACTION_EDGES)
 
 
 def error_by_week(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +159,7 @@ def naive_error_analysis(spark: SparkSession, folder: str) -> DataFrame:
         add("worst", ev.worst_skus(scored, 15), "rank", ["mae"])
         add("best", ev.best_skus(scored, 15), "rank", ["mae"])
         add("promo", ev.error_by_promo(scored), "promo_flag_week", ["n_rows", "mean_abs_error", "mean_actual", "mean_prediction"])
-        add("discount", ev.error_by_discount(scored, REFERENCE_EDGES), "discount_bucket", ["n_rows", "mean_abs_error", "mean_actual"])
+        add("discount", ev.error_by_discount(scored, FRACTION_EDGES), "discount_bucket", ["n_rows", "mean_abs_error", "mean_actual"])
         add("discount_percent", ev.error_by_discount(scored, PERCENT_EDGES), "discount_bucket", ["n_rows", "mean_abs_error", "mean_actual"])
         add("week", ev.error_by_week(scored), "week_start", ["n_rows", "mean_abs_error", "total_actual", "total_prediction"])
         add("largest", ev.largest_errors(scored, 20), "rank", ["abs_error"])

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
+"""Expected-result SQL (DuckDB dialect) for the jobs whose result SQL can state.
 
 Each constant reads the input tables as views named after them and returns
 what the job of the same name returns; the tests compare the two. Ranks

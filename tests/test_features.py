@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.functions.errors import PERCENT_EDGES, REFERENCE_EDGES
+from shelfcast.functions.errors import PERCENT_EDGES, FRACTION_EDGES
 from shelfcast.operators import evaluate as ev
 from shelfcast.operators import features as fx
 
@@ -93,7 +93,7 @@ def test_published_figures(published):
              for r in ev.error_by_promo(scored).collect()}
     assert promo == {1: (17, 0.352941), 0: (85, 0.0)}
     assert fx.build_datasets(published, min_weeks=20).count() == 0
-    ref = {r["discount_bucket"]: r["n_rows"] for r in ev.error_by_discount(scored, REFERENCE_EDGES).collect()}
+    ref = {r["discount_bucket"]: r["n_rows"] for r in ev.error_by_discount(scored, FRACTION_EDGES).collect()}
     assert ref == {"0%": 85, "0-5%": 0, "5-10%": 0, "10-20%": 0, "20%+": 0}
     pct = {r["discount_bucket"]: r["n_rows"] for r in ev.error_by_discount(scored, PERCENT_EDGES).collect()}
     assert pct["20%+"] == 17
@@ -104,7 +104,7 @@ def test_published_figures(published):
 def test_buckets_and_constant_histogram(spark):
     from shelfcast.functions.errors import discount_bucket
     df = spark.createDataFrame([(v,) for v in (0.0, 0.5, 5.0, 10.0, 20.0, 35.0, 150.0)], "avg_discount_pct double")
-    ref = [r[0] for r in df.select(discount_bucket(F.col("avg_discount_pct"), REFERENCE_EDGES)).collect()]
+    ref = [r[0] for r in df.select(discount_bucket(F.col("avg_discount_pct"), FRACTION_EDGES)).collect()]
     pct = [r[0] for r in df.select(discount_bucket(F.col("avg_discount_pct"), PERCENT_EDGES)).collect()]
     assert ref == ["0%", "20%+", None, None, None, None, None]
     assert pct == ["0%", "0-5%", "0-5%", "5-10%", "10-20%", "20%+", None]
