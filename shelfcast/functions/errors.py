@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Bucket labels and two edge sets. The first edges are fractions, as the
-# original analysis wrote them even though discounts are stored in percent;
-# the second are the percent edges the labels describe.
+# Bucket labels and two edge sets. The first edges are fractions: the error
+# report's default, kept so its figures stay comparable, although discounts are
+# stored in percent (so every week above 1% falls outside). The second are
+# the percent edges the labels describe.
 BUCKET_LABELS = ("0%", "0-5%", "5-10%", "10-20%", "20%+")
 FRACTION_EDGES = (-0.0001, 0.0, 0.05, 0.10, 0.20, 1.00)
 PERCENT_EDGES = (-0.0001, 0.0, 5.0, 10.0, 20.0, 100.0)
