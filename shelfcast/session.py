@@ -40,9 +40,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
 
 
-# Largest row count a side may have to be broadcast without a size check of
-# its own bytes; rows of the small sides used here are tens of bytes.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest row count a side may have to be broadcast. The sides broadcast here
+# (file layouts, new line keys) are tens of bytes per row, so this keeps a
+# broadcast under roughly 100 MB.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, bound_rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -134,9 +134,17 @@ def is_detail(rec_type: Column) -> Column:
     return F.coalesce(strip_ws(rec_type) == F.lit("Detail"), F.lit(False))
 
 
+LAYOUT_JOIN_COLUMNS = ["source_file", "pos_rectype", *[f"pos_{f}" for f in FIELD_NAMES], "header_ok"]
+
+
 def with_layout(cells: DataFrame, layouts: DataFrame, bound_rows: int) -> DataFrame:
-    """Attach each record's file layout; broadcast only under a proven bound."""
-    return cells.join(broadcast_if_small(layouts, bound_rows), "source_file")
+    """Attach each record's file layout; broadcast only under a proven bound.
+
+    Only the file name, the integer positions and the header flag travel
+    (tens of bytes per file), never the header text itself.
+    """
+    small = layouts.select(*[c for c in LAYOUT_JOIN_COLUMNS if c in layouts.columns])
+    return cells.join(broadcast_if_small(small, bound_rows), "source_file")
 
 
 def detail_records(cells: DataFrame, layouts: DataFrame, bound_rows: int) -> DataFrame:
