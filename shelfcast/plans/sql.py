@@ -399,3 +399,24 @@ sku_weeks AS (
 SELECT count(*) AS n_rows, count(DISTINCT sku_id) AS n_skus, avg(abs(target_next_week - lag_1)) AS mae,
        sqrt(avg((target_next_week - lag_1) * (target_next_week - lag_1))) AS rmse
 FROM split WHERE split = 'test'"""
+
+ASSEMBLE_FEATURES = """
+WITH cats AS (SELECT sku_id, (row_number() OVER (ORDER BY sku_id) - 1)::DOUBLE AS sku_index
+              FROM (SELECT DISTINCT sku_id FROM train_rows)),
+both_sets AS (SELECT 'train' AS split, * FROM train_rows UNION ALL SELECT 'test', * FROM test_rows)
+SELECT split, week_start, sku_id,
+       [lag_1, lag_2, lag_4, roll_mean_4, roll_mean_8, avg_net_price, avg_discount_pct,
+        promo_flag_week::DOUBLE, month::DOUBLE, weekofyear::DOUBLE, sku_index] AS features,
+       target_next_week AS label
+FROM both_sets LEFT JOIN cats USING (sku_id)"""
+
+LOAD_INVOICE_FILE = _EXPORTS + f""",
+chosen AS (SELECT max(source_file) AS name FROM accepted),
+file_lines AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY invoice_num, sku_id ORDER BY line_no) AS rn
+    FROM lines WHERE source_file = (SELECT name FROM chosen))
+  WHERE rn = 1)
+SELECT {_LINE_COLS} FROM file_lines f
+WHERE NOT EXISTS (SELECT 1 FROM invoice_lines s WHERE s.source_file = f.source_file)
+  AND NOT EXISTS (SELECT 1 FROM invoice_lines s WHERE s.invoice_num = f.invoice_num AND s.sku_id = f.sku_id)"""
