@@ -53,3 +53,16 @@ def test_create_tables_is_idempotent_and_notices_an_old_staging_table(spark, tmp
     flags = {r["table"]: r["brand_column_added"] for r in old.create_tables().collect()}
     assert flags["staging"] is True
     assert old._read("staging", _with_partition(STAGING, "load_id")).select("brand_raw").first()[0] is None
+
+
+def test_error_analysis_sections_equal_the_reports(spark):
+    folder = data_dir("sf0.01")
+    out = reports.naive_error_analysis(spark, folder)
+    got = {(r["section"], r["key"], r["metric"]): r["value"] for r in out.collect()}
+    m = reports.forecast_metrics(spark, folder).collect()[0]
+    assert got[("metrics", "all", "mae")] == pytest.approx(m["mae"]) and got[("metrics", "all", "n_rows")] == m["n_rows"]
+    for r in reports.error_histogram(spark, folder).collect():
+        assert got[("histogram", str(r["bin"]), "n_rows")] == r["n_rows"]
+    for r in reports.error_by_discount(spark, folder).collect():
+        assert got[("discount", r["discount_bucket"], "n_rows")] == r["n_rows"]
+    assert {k[0] for k in got} >= {"summary", "value_counts", "scorecard", "worst", "best", "promo", "week", "largest"}
