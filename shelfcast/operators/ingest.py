@@ -98,11 +98,26 @@ def not_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str] = KEY,
     key = list(key)
     if incoming_rows is not None and incoming_rows <= BROADCAST_MAX_ROWS:
         new_keys = incoming.select(*key)
-        colliding = stored.select(*key).join(F.broadcast(new_keys), key, "left_semi")
+        candidates = within_range(stored.select(*key), incoming, key[0])
+        colliding = candidates.join(F.broadcast(new_keys), key, "left_semi")
         return incoming.join(colliding, key, "left_anti")
     return incoming.join(stored.select(*key), key, "left_anti")
 
 
+def within_range(stored: DataFrame, incoming: DataFrame, col: str) -> DataFrame:
+    """Stored rows whose ``col`` lies within the incoming rows' range.
+
+    A necessary condition for any match, stated with literal bounds so the
+    Parquet reader can skip row groups whose statistics fall outside; when
+    values grow over time (invoice numbers, dated file names) an incremental
+    load then reads only the recent part of the stored table.
+    """
+    lo, hi = incoming.agg(F.min(col), F.max(col)).first()
+    if lo is None:
+        return stored.limit(0)
+    return stored.filter(F.col(col).between(F.lit(lo), F.lit(hi)))
+
+
 def stored_file_counts(listing: DataFrame, stored: DataFrame) -> DataFrame:
     """``(source_file, stored_rows, skip)`` for each listed file.
 

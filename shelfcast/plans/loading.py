@@ -153,9 +153,9 @@ def load_new(spark: SparkSession, exp: ExportSet, wh: Warehouse, order: str = "n
     checks = exp.validation()
     wh.write_report("rejected_files", checks.filter(F.col("status") == "rejected"), load_id)
     rejected = wh.report("rejected_files", load_id).select("source_file")
-    loaded_names = stored.select("source_file").distinct()
-    todo = (exp.listing.join(rejected, "source_file", "left_anti")
-            .join(loaded_names, "source_file", "left_anti"))
+    candidates = exp.listing.join(rejected, "source_file", "left_anti")
+    loaded_names = ingest.within_range(stored.select("source_file"), candidates, "source_file").distinct()
+    todo = candidates.join(loaded_names, "source_file", "left_anti")
     wh.replace_staging(exp.staging(todo), todo, load_id)
     staged = wh.staging().join(todo.select("source_file"), "source_file", "left_semi")
     lines = ingest.line_items(staged, exp.formats, exp.threshold)
