@@ -108,17 +108,20 @@ class ExportSet:
 def reload_all(spark: SparkSession, exp: ExportSet, wh: Warehouse, load_id: str = "reload") -> dict:
     """Empty the three tables, load every accepted export, rebuild weekly.
 
-    With no '.csv' export at all nothing is changed. Returns the load id and
-    the written tables (read back).
+    With no '.csv' export at all nothing is changed. Returns the load id
+    under which the rejected files and the audit are reported.
     """
     if exp.bound == 0:
         return {"load_id": None}
     exp.persist()
-    checks = exp.validation()
-    wh.write_report("rejected_files", checks.filter(F.col("status") == "rejected"), load_id)
-    rejected = wh.report("rejected_files", load_id).select("source_file")
-    ok_files = exp.listing.select("source_file").join(rejected, "source_file", "left_anti")
-    wh.replace_staging(exp.staging(ok_files), ok_files, load_id, full=True)
+    try:
+        checks = exp.validation()
+        wh.write_report("rejected_files", checks.filter(F.col("status") == "rejected"), load_id)
+        rejected = wh.report("rejected_files", load_id).select("source_file")
+        ok_files = exp.listing.select("source_file").join(rejected, "source_file", "left_anti")
+        wh.replace_staging(exp.staging(ok_files), ok_files, load_id, full=True)
+    finally:
+        exp.unpersist()
     staged = wh.staging()
     lines = ingest.line_items(staged, exp.formats, exp.threshold)
     winners = ingest.first_wins(lines)
@@ -126,7 +129,6 @@ def reload_all(spark: SparkSession, exp: ExportSet, wh: Warehouse, load_id: str
     stored = wh.own_line_items().filter(F.col("load_id") == load_id)
     audit = ingest.load_audit(staged, stored, ok_files)
     wh.write_report("load_audit", audit, load_id)
-    exp.unpersist()
     wh.write_weekly(weekly_demand(wh.line_items()))
     return {"load_id": load_id}
 
@@ -150,13 +152,16 @@ def load_new(spark: SparkSession, exp: ExportSet, wh: Warehouse, order: str = "n
         wh.log_load(load_id, "started")
     stored = wh.line_items(exclude_load=load_id)
     exp.persist()
-    checks = exp.validation()
-    wh.write_report("rejected_files", checks.filter(F.col("status") == "rejected"), load_id)
-    rejected = wh.report("rejected_files", load_id).select("source_file")
-    candidates = exp.listing.join(rejected, "source_file", "left_anti")
-    loaded_names = ingest.within_range(stored.select("source_file"), candidates, "source_file").distinct()
-    todo = candidates.join(loaded_names, "source_file", "left_anti")
-    wh.replace_staging(exp.staging(todo), todo, load_id)
+    try:
+        checks = exp.validation()
+        wh.write_report("rejected_files", checks.filter(F.col("status") == "rejected"), load_id)
+        rejected = wh.report("rejected_files", load_id).select("source_file")
+        candidates = exp.listing.join(rejected, "source_file", "left_anti")
+        loaded_names = ingest.within_range(stored.select("source_file"), candidates, "source_file").distinct()
+        todo = candidates.join(loaded_names, "source_file", "left_anti")
+        wh.replace_staging(exp.staging(todo), todo, load_id)
+    finally:
+        exp.unpersist()
     staged = wh.staging().join(todo.select("source_file"), "source_file", "left_semi")
     lines = ingest.line_items(staged, exp.formats, exp.threshold)
     if order == "arrival":
@@ -170,7 +175,6 @@ def load_new(spark: SparkSession, exp: ExportSet, wh: Warehouse, order: str = "n
     mine = wh.own_line_items().filter(F.col("load_id") == load_id)
     audit = ingest.load_audit(staged, mine, todo)
     wh.write_report("load_audit", audit, load_id)
-    exp.unpersist()
     wh.log_load(load_id, "committed")
     return load_id
 
