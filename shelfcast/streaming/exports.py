@@ -29,18 +29,24 @@ def load_arrivals(batch: DataFrame, batch_id: int, records: DataFrame, wh: Wareh
     """Load one micro-batch of arrived files into the warehouse."""
     spark = batch.sparkSession
     files = exports.csv_listing(batch)
-    bound = files.count()
+    # A micro-batch's file names are bounded by the trigger (files per batch);
+    # as literals they reach the records scan as a pushed-down filter.
+    names = [r["source_file"] for r in files.select("source_file").collect()]
+    bound = len(names)
     if bound == 0:
         return
-    cells = exports.parse_records(exports.csv_records(records).join(
-        files.select("source_file"), "source_file", "left_semi"))
+    cells = exports.parse_records(exports.csv_records(records.filter(F.col("source_file").isin(names))))
     layouts = exports.file_layouts(cells).join(files.select("source_file"), "source_file", "left_semi")
     exp = ExportSet(files, cells, layouts, bound)
     load_id = f"{STREAM_PREFIX}{batch_id:012d}"
     load_new(spark, exp, wh, order="arrival", load_id=load_id)
     new_lines = wh.own_line_items().filter(F.col("load_id") == load_id)
     weeks = new_lines.select(F.trunc("invoice_date", "week").alias("week_start")).distinct()
-    all_lines = wh.line_items()
+    lo, hi = weeks.agg(F.min("week_start"), F.max("week_start")).first()
+    if lo is None:
+        return
+    # Literal date bounds (a necessary condition) let the scans skip old data.
+    all_lines = wh.line_items().filter(F.col("invoice_date").between(F.lit(lo), F.date_add(F.lit(hi), 6)))
     touched = all_lines.join(weeks, F.trunc(all_lines["invoice_date"], "week") == weeks["week_start"], "left_semi")
     merge_weekly(weekly_demand(touched), wh.path("sku_weekly_stream"))
 

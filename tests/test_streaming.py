@@ -67,3 +67,24 @@ def test_export_stream_arrival_order_decides(spark, tmp_path):
            for r in export_stream.streamed_lines(wh).collect()}
     assert got == {("1001", "007"): ("z.csv", 9.0), ("1002", "008"): ("z.csv", 1.0)}
     assert export_stream.streamed_lines(wh).count() == 2
+
+
+def test_export_stream_keeps_weekly_current(spark, tmp_path):
+    from tests.test_ingest import FILES
+    records = spark.createDataFrame([(n, i, r) for n, rs in FILES.items() for i, r in enumerate(rs)],
+                                    "source_file string, line_no long, record string")
+    listing_dir = tmp_path / "listing"
+    schema = "file_name string, arrived_at timestamp, size_bytes long"
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    export_stream.initialise_weekly(spark, wh)
+    # Files arrive in two batches, one per listing file.
+    for i, names in enumerate((["b.csv", "c.csv"], ["a.csv", "d.csv"])):
+        spark.createDataFrame([(n, datetime(2026, 3, 1 + i), 10) for n in names], schema) \
+            .coalesce(1).write.mode("append").parquet(str(listing_dir))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(listing_dir))
+    export_stream.start_export_stream(stream, records, wh, str(tmp_path / "ckpt")).awaitTermination()
+    weekly = read_weekly(spark, wh.path("sku_weekly_stream"))
+    same_rows(weekly.collect(), weekly_demand(wh.line_items()).collect())
+    # b.csv arrived first, so its copy of (1001, 007) holds: 99 + 6 units that week.
+    w = {(r["week_start"], r["sku_id"]): float(r["units_week"]) for r in weekly.collect()}
+    assert w[(date(2026, 2, 16), "007")] == 105.0
