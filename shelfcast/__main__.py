@@ -55,7 +55,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
         else:
             load_id = load_new(spark, exp, wh)
             from shelfcast.operators.weekly import weekly_demand
-            wh.write_weekly(weekly_demand(wh.line_items()))
+            wh.refresh_weeks(load_id, weekly_demand)
         out["rejected"] = [(r["source_file"], r["reason"]) for r in wh.report("rejected_files", load_id).collect()]
         out["audit"] = [tuple(r) for r in wh.report("load_audit", load_id).drop("load_id").collect()]
         out["line_items"] = wh.line_items().count()

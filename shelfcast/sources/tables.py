@@ -183,11 +183,33 @@ class Warehouse:
 
     # -- weekly ------------------------------------------------------------
     def weekly(self) -> DataFrame:
-        return self._read("sku_weekly", WEEKLY)
+        return self._read("sku_weekly", WEEKLY).select(*[f.name for f in WEEKLY.fields])
 
     def write_weekly(self, weekly: DataFrame) -> None:
-        """Overwrite, never append: the table always equals one fresh roll-up."""
-        weekly.select(*[f.name for f in WEEKLY.fields]).write.mode("overwrite").parquet(self.path("sku_weekly"))
+        """Overwrite, never append: the table always equals one fresh roll-up.
+
+        Partitioned by week, so a later load can replace only its weeks.
+        """
+        (weekly.select(*[f.name for f in WEEKLY.fields]).write.mode("overwrite").partitionBy("week_start")
+         .parquet(self.path("sku_weekly")))
+
+    def refresh_weeks(self, load_id: str, rollup) -> None:
+        """Recompute and replace only the weeks that ``load_id``'s lines touch.
+
+        ``rollup`` turns line items into weekly rows. The stored lines are
+        first cut to the touched dates with literal bounds (so scans can skip
+        old data), then exactly the touched weeks are re-aggregated from all
+        their lines and their partitions overwritten; other weeks are left.
+        """
+        new = self.own_line_items().filter(F.col("load_id") == load_id)
+        weeks = new.select(F.trunc("invoice_date", "week").alias("week_start")).distinct()
+        lo, hi = weeks.agg(F.min("week_start"), F.max("week_start")).first()
+        if lo is None:
+            return
+        lines = self.line_items().filter(F.col("invoice_date").between(F.lit(lo), F.date_add(F.lit(hi), 6)))
+        touched = lines.join(weeks, F.trunc(lines["invoice_date"], "week") == weeks["week_start"], "left_semi")
+        (rollup(touched).select(*[f.name for f in WEEKLY.fields]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(self.path("sku_weekly")))
 
     # -- reports and load log ------------------------------------------------
     def write_report(self, table: str, rows: DataFrame, load_id: str) -> None:

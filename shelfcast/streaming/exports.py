@@ -7,7 +7,8 @@ order, already-stored names are skipped, and a line is inserted only if its
 (invoice, product) is not stored yet. A replayed batch re-runs under the same
 id, reads the store without its own earlier partial output and overwrites it,
 so every file is processed exactly once across restarts. After the lines are
-appended, every week they touch is re-aggregated and overwritten.
+appended, every week they touch is re-aggregated and its partition of the
+weekly table overwritten (``Warehouse.refresh_weeks``).
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from shelfcast.operators.weekly import weekly_demand
 from shelfcast.plans.loading import ExportSet, load_new
 from shelfcast.sources import exports
 from shelfcast.sources.tables import Warehouse
-from shelfcast.streaming.weekly import merge_weekly
 
 STREAM_PREFIX = "stream-"
 
@@ -40,15 +40,7 @@ def load_arrivals(batch: DataFrame, batch_id: int, records: DataFrame, wh: Wareh
     exp = ExportSet(files, cells, layouts, bound)
     load_id = f"{STREAM_PREFIX}{batch_id:012d}"
     load_new(spark, exp, wh, order="arrival", load_id=load_id)
-    new_lines = wh.own_line_items().filter(F.col("load_id") == load_id)
-    weeks = new_lines.select(F.trunc("invoice_date", "week").alias("week_start")).distinct()
-    lo, hi = weeks.agg(F.min("week_start"), F.max("week_start")).first()
-    if lo is None:
-        return
-    # Literal date bounds (a necessary condition) let the scans skip old data.
-    all_lines = wh.line_items().filter(F.col("invoice_date").between(F.lit(lo), F.date_add(F.lit(hi), 6)))
-    touched = all_lines.join(weeks, F.trunc(all_lines["invoice_date"], "week") == weeks["week_start"], "left_semi")
-    merge_weekly(weekly_demand(touched), wh.path("sku_weekly_stream"))
+    wh.refresh_weeks(load_id, weekly_demand)
 
 
 def start_export_stream(listing_stream: DataFrame, records: DataFrame, wh: Warehouse, checkpoint: str,
@@ -68,5 +60,4 @@ def streamed_lines(wh: Warehouse) -> DataFrame:
 
 def initialise_weekly(spark: SparkSession, wh: Warehouse) -> None:
     """Roll up the lines stored before the stream started (once)."""
-    (weekly_demand(wh.line_items()).write.mode("overwrite").partitionBy("week_start")
-     .parquet(wh.path("sku_weekly_stream")))
+    wh.write_weekly(weekly_demand(wh.line_items()))

@@ -83,7 +83,7 @@ def test_export_stream_keeps_weekly_current(spark, tmp_path):
             .coalesce(1).write.mode("append").parquet(str(listing_dir))
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(listing_dir))
     export_stream.start_export_stream(stream, records, wh, str(tmp_path / "ckpt")).awaitTermination()
-    weekly = read_weekly(spark, wh.path("sku_weekly_stream"))
+    weekly = wh.weekly()
     same_rows(weekly.collect(), weekly_demand(wh.line_items()).collect())
     # b.csv arrived first, so its copy of (1001, 007) holds: 99 + 6 units that week.
     w = {(r["week_start"], r["sku_id"]): float(r["units_week"]) for r in weekly.collect()}
