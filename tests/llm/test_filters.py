@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 from zlib import crc32
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -12,7 +13,7 @@ from shelfcast.llm import queries
 from shelfcast.llm.decontaminate import cut_contaminated, drop_contaminated, find_contamination
 from shelfcast.llm.licences import scan_licences
 from shelfcast.llm.sharding import shard_by_bytes
-from shelfcast.llm.toxicity import fit_toxicity, matcher, score_toxicity, term_hits
+from shelfcast.llm.toxicity import Lexicon, fit_toxicity, score_toxicity
 from shelfcast.llm.url_filter import judge_urls
 from tests.conftest import data_dir
 
@@ -73,12 +74,13 @@ def test_sample_contamination(spark):
 
 
 def test_terms_survive_disguise():
-    found = lambda text: len(term_hits(text, matcher()))
-    for text in ("you idiot", "You 1D10T!", "іdіоt", "ìdíôt.", "go\nto hell", "$tup1d"):
-        assert found(text) == 1, text
-    for text in ("", None, "the trash can", "idiotic studies", "clown fish", "scumble"):
-        assert found(text) == 0, text
-    assert found("trash can trash") == 1
+    lexicon = Lexicon({" idiot ": 2.0, " trash ": 2.0, " clown ": 2.0, " scum": 3.0, " scumb": 2.5})
+    one = np.log1p(1000 * 2 / 50)
+    for text in ("you idiot", "You 1D10T!", "іdіоt", "clown$$$", "TRASH\ncans", "the trash can is trash"):
+        assert lexicon.density(text) == one, text
+    for text in ("", None, "the trash can", "idiotic studies", "clown fish", "discum"):
+        assert lexicon.density(text) == 0, text
+    assert lexicon.density("scumbag") == np.log1p(60) and lexicon.density("idiot " + "x " * 99) == np.log1p(20)
 
 
 def test_toxicity_learns_from_labels(spark, documents):
