@@ -8,15 +8,17 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words whose ids a worker remembers before it starts afresh (about 200 bytes each).
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
+# Marks that end a word for the tokenizer too, if no letter follows.
+MARKS = "".join(chr(i) for i in range(33, 127) if not chr(i).isalnum())
 
 
 class WordIds(dict):
     """Ids, as little-endian 32-bit bytes, of words between spaces.
 
-    Right for vocabularies that drop white space before they merge symbols: the ids of a
-    text are then those of its words, one after the other. ``__missing__`` asks the
-    tokenizer once for each new word.
+    Right for vocabularies that drop white space, and part letters from marks, before they
+    merge symbols: the ids of a text are then those of its words, one after the other.
+    ``__missing__`` asks the tokenizer once for each new word.
     """
 
     def __init__(self, path: str):
@@ -24,15 +26,19 @@ class WordIds(dict):
         self.whole = Tokenizer.from_file(path)
         lowers = self.whole.normalizer is not None and self.whole.normalizer.normalize_str("aZ  B") == "az b"
         self.bare = Tokenizer.from_file(path) if lowers else None
-        if lowers:  # plain ASCII words need no more than lower case, which Python does faster
+        if lowers:  # Latin words need no more than lower case, which Python does faster
             self.bare.normalizer = None
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if self.bare is not None and word.isascii() and word.isprintable() and "<" not in word:
+        if self.bare is not None and word and max(word) < "\u0130" and word.isprintable() and "<" not in word:
             small = word.lower()
-            ids = self[small] if small != word else self._ids(self.bare, word)
+            stem = small.rstrip(MARKS)
+            if stem != small and stem[-1:].isalnum():
+                ids = self[stem] + self[small[len(stem) :]]
+            else:
+                ids = self[small] if small != word else self._ids(self.bare, word)
         else:
             ids = self._ids(self.whole, word)
         self[word] = ids

@@ -34,6 +34,13 @@ def test_word_by_word_equals_whole_text(path, plain):
         assert encode(text, path, 1, by_word=False).tolist() == plain(text), text
 
 
+def test_marks_and_letters_in_any_order(path, plain):
+    rng = random.Random(9)
+    for _ in range(300):
+        text = "".join(rng.choice("ab''sS.,!<|>É£ºµ1é \n\u0301\xa0\xad") for _ in range(60))
+        assert encode(text, path, 1, by_word=True).tolist() == plain(text), text
+
+
 @pytest.mark.parametrize("bits", [1, 7, 15, 16, 17, 32])
 def test_bits_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1003).astype("u4")
