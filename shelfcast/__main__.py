@@ -16,6 +16,10 @@ import sys
 from pyspark.sql import SparkSession
 
 
+# Rows of a report that a command prints; the tables have them all.
+EXAMPLES = 20
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="shelfcast")
     sub = p.add_subparsers(dest="command", required=True)
@@ -23,6 +27,12 @@ def _parser() -> argparse.ArgumentParser:
         s = sub.add_parser(name)
         s.add_argument("--exports", required=True, help="folder of invoice export CSV files")
         s.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+    s = sub.add_parser("load-one")
+    s.add_argument("--exports", required=True)
+    s.add_argument("--warehouse", required=True)
+    s.add_argument("--file", required=True, help="name of the export to load")
+    s = sub.add_parser("weekly")
+    s.add_argument("--warehouse", required=True)
     s = sub.add_parser("datasets")
     s.add_argument("--warehouse", required=True)
     s.add_argument("--out", required=True)
@@ -40,8 +50,9 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
     """Run one command; returns its summary figures (also printed)."""
     from shelfcast.operators import evaluate as ev
     from shelfcast.operators import model as gbm
+    from shelfcast.operators.weekly import weekly_demand
     from shelfcast.plans.datasets import build_and_save
-    from shelfcast.plans.loading import ExportSet, load_new, reload_all
+    from shelfcast.plans.loading import ExportSet, load_new, load_one_file, reload_all
     from shelfcast.sources.tables import Warehouse, read_datasets
 
     args = _parser().parse_args(argv)
@@ -54,11 +65,20 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
             load_id = reload_all(spark, exp, wh)["load_id"]
         else:
             load_id = load_new(spark, exp, wh)
-            from shelfcast.operators.weekly import weekly_demand
             wh.refresh_weeks(load_id, weekly_demand)
-        out["rejected"] = [(r["source_file"], r["reason"]) for r in wh.report("rejected_files", load_id).collect()]
-        out["audit"] = [tuple(r) for r in wh.report("load_audit", load_id).drop("load_id").collect()]
+        rejected, audit = wh.report("rejected_files", load_id), wh.report("load_audit", load_id)
+        out["n_rejected"], out["n_loaded"] = rejected.count(), audit.count()
+        out["rejected"] = [(r["source_file"], r["reason"]) for r in rejected.limit(EXAMPLES).collect()]
+        out["audit"] = [tuple(r) for r in audit.drop("load_id").limit(EXAMPLES).collect()]
         out["line_items"] = wh.line_items().count()
+    elif args.command == "load-one":
+        wh = Warehouse(spark, args.warehouse)
+        out["load_id"] = load_one_file(spark, ExportSet.read_folder(spark, args.exports), wh, args.file)
+        out["line_items"] = wh.line_items().count()
+    elif args.command == "weekly":
+        wh = Warehouse(spark, args.warehouse)
+        wh.write_weekly(weekly_demand(wh.line_items()))
+        out["weekly_rows"] = wh.weekly().count()
     elif args.command == "datasets":
         built = build_and_save(Warehouse(spark, args.warehouse).weekly(), args.out, args.min_weeks, args.test_weeks)
         out.update({r["split"]: r["count"] for r in built.groupBy("split").count().collect()})

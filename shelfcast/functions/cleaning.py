@@ -15,6 +15,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "nan", "NaN",
 # one or two digit month and day, then ISO year-month-day.
 DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
 
+# Digits that are neither a day or month (one or two) nor a year (four).
+LONG_NUMBER = r"(?<!\d)(?:\d{3}|\d{5,})(?!\d)"
+
 # A plain decimal: optional sign, digits, optional fraction. No exponent,
 # currency sign, letters, or NaN / infinity spellings.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -50,4 +53,5 @@ def parse_date(c: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     Impossible days (04/31) and two-digit years fail every default format.
     """
     s = strip_ws(c)
-    return F.coalesce(*[F.try_to_date(s, fmt) for fmt in formats])
+    # try_to_date takes any number of leading zeros, so the digits are counted first.
+    return F.when(~s.rlike(LONG_NUMBER), F.coalesce(*[F.try_to_date(s, fmt) for fmt in formats]))

@@ -31,8 +31,7 @@ def _exports(spark: SparkSession, folder: str) -> ExportSet:
 
 def scan_invoice_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every '.csv' export split into its CSV fields."""
-    return exports.parse_records(exports.csv_records(TableFolder(spark, folder).invoice_records),
-                                 exact_length=True)
+    return exports.parse_records(exports.csv_records(TableFolder(spark, folder).invoice_records))
 
 
 def _all_csv_layouts(spark: SparkSession, folder: str):
@@ -113,11 +112,19 @@ def _reload(spark: SparkSession, folder: str, name: str) -> Warehouse:
     return wh
 
 
+def print_rejected(wh: Warehouse, examples: int = 5) -> None:
+    """Print how many exports each reason rejects, and a few; the table has them all."""
+    rejected = wh.report("rejected_files")
+    for r in rejected.groupBy("reason").count().orderBy("reason").limit(20).collect():
+        print(f"rejected {r['count']}: {r['reason']}")
+    for r in rejected.limit(examples).collect():
+        print(f"for example {r['source_file']}: {r['reason']}")
+
+
 def reload_all_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Full reload into empty tables; returns the rebuilt weekly table."""
     wh = _reload(spark, folder, "reload_all_invoices")
-    for r in wh.report("rejected_files").collect():
-        print(f"rejected {r['source_file']}: {r['reason']}")
+    print_rejected(wh)
     return wh.weekly()
 
 
@@ -187,8 +194,7 @@ def restart_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 def exports_to_naive_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Raw exports -> tables -> datasets -> naive forecast error, end to end."""
     wh = _reload(spark, folder, "exports_to_naive_metrics")
-    for r in wh.report("rejected_files").collect():
-        print(f"rejected {r['source_file']}: {r['reason']}")
+    print_rejected(wh)
     both = build_and_save(wh.weekly(), f"{wh.root}/datasets")
     test = both.filter(F.col("split") == "test")
     scored = ev.score_naive(test)

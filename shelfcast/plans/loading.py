@@ -23,6 +23,9 @@ from shelfcast.sources import exports
 from shelfcast.sources.tables import Warehouse
 
 
+BATCH_PREFIX = "load-"
+
+
 @dataclass
 class ExportSet:
     """Parsed exports of one folder, ready for validation and loading."""
@@ -37,9 +40,9 @@ class ExportSet:
 
     @classmethod
     def read(cls, records: DataFrame, listing: DataFrame, formats: Sequence[str] = DATE_FORMATS,
-             threshold: int = PROMO_THRESHOLD, max_fields: int = exports.MAX_FIELDS) -> "ExportSet":
+             threshold: int = PROMO_THRESHOLD) -> "ExportSet":
         files = exports.csv_listing(listing)
-        cells = exports.parse_records(exports.csv_records(records), max_fields)
+        cells = exports.parse_records(exports.csv_records(records))
         layouts = exports.file_layouts(cells).join(files.select("source_file"), "source_file", "left_semi")
         bound = files.count()
         return cls(files, cells, layouts, bound, formats, threshold)
@@ -52,7 +55,7 @@ class ExportSet:
 
         files = exports.csv_listing(export_folder.list_folder(spark, path))
         bound = files.count()
-        cells = export_folder.read_folder_cells(spark, path, bound)
+        cells = export_folder.read_folder_cells(spark, path)
         layouts = exports.file_layouts(cells).join(files.select("source_file"), "source_file", "left_semi")
         return cls(files, cells, layouts, bound, formats, threshold)
 
@@ -145,9 +148,10 @@ def load_new(spark: SparkSession, exp: ExportSet, wh: Warehouse, order: str = "n
     ignored when reading the stored state and overwritten, so the final
     tables equal one uninterrupted run.
     """
-    pending = wh.pending_load()
+    # Only a load of this kind is taken up again; a stream replays its own.
+    pending = wh.pending_load(BATCH_PREFIX)
     if load_id is None:
-        load_id = pending or f"load-{uuid.uuid4().hex}"
+        load_id = pending or f"{BATCH_PREFIX}{uuid.uuid4().hex}"
     if load_id != pending:
         wh.log_load(load_id, "started")
     stored = wh.line_items(exclude_load=load_id)

@@ -9,10 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfcast.session import broadcast_if_small
-from shelfcast.sources.exports import MAX_FIELDS
+from shelfcast.sources.exports import QUOTED, parse_records
 
 
 def list_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -32,24 +30,19 @@ def list_folder(spark: SparkSession, path: str) -> DataFrame:
     return df.select("file_name", F.timestamp_millis("modified_ms").alias("arrived_at"), "size_bytes")
 
 
-def read_folder_cells(spark: SparkSession, path: str, n_files: int, max_fields: int = MAX_FIELDS,
-                      glob: str = "*.csv") -> DataFrame:
+# A line of CSV fields with the line break before it; quoted fields may hold more breaks.
+RECORD = rf"\n((?:{QUOTED}[^,\n]*+|[^,\n]*+)(?:,(?:{QUOTED}[^,\n]*+|[^,\n]*+))*+)"
+
+
+def read_folder_cells(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
     """Records of the ``glob`` files in ``path`` as ``(source_file, line_no, cells)``.
 
-    The CSV reader runs in multi-line mode, so quoted fields may hold line
-    breaks and a file is never split: its rows arrive in order within one
-    task, and ``monotonically_increasing_id`` rises through it. A record's
-    ``line_no`` is its id minus the first id of its file, from a per-file
-    minimum (one row per file, broadcast under ``n_files``) -- no shuffle of
-    the records themselves. Blank lines are skipped by the reader.
+    A file is read whole, so an export must fit a task's memory; its records
+    are numbered in order without a shuffle. Blank lines are skipped.
     """
-    schema = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(max_fields)])
-    raw = (spark.read.schema(schema).option("multiLine", True).option("quote", '"').option("escape", '"')
-           .option("mode", "PERMISSIVE").option("pathGlobFilter", glob).option("recursiveFileLookup", False)
-           .csv(path))
-    rows = raw.select(F.col("_metadata.file_name").alias("source_file"),
-                      F.monotonically_increasing_id().alias("_id"),
-                      F.array(*[F.col(f"f{i}") for i in range(max_fields)]).alias("cells"))
-    first = rows.groupBy("source_file").agg(F.min("_id").alias("_first"))
-    return (rows.join(broadcast_if_small(first, n_files), "source_file")
-            .select("source_file", (F.col("_id") - F.col("_first")).alias("line_no"), "cells"))
+    files = spark.read.option("pathGlobFilter", glob).text(path, wholetext=True)
+    text = F.regexp_replace(F.concat(F.lit("\n"), "value"), "\r\n?", "\n")
+    records = F.array_remove(F.regexp_extract_all(text, F.lit(RECORD), F.lit(1)), "")
+    return parse_records(files.select(F.col("_metadata.file_name").alias("source_file"),
+                                      F.posexplode(records).alias("line_no", "record"))
+                         .withColumn("line_no", F.col("line_no").cast("long")))

@@ -19,8 +19,11 @@ from shelfcast.functions.cleaning import MISSING_TOKENS, null_if_missing, strip_
 from shelfcast.session import broadcast_if_small
 
 CSV_SUFFIX = ".csv"
-# Widest record parsed; later fields are dropped. Exports have 30 fields.
-MAX_FIELDS = 32
+# One CSV field with the comma before it: quoted (quotes doubled inside, line breaks and
+# commas allowed) or plain. A quote inside a plain field is text. Possessive, so a long
+# field is read once.
+QUOTED = '"(?:[^"]++|"")*+"'
+FIELD = f",({QUOTED}[^,]*+|[^,]*+)"
 
 # Record-0 names of the fields a detail row is read through. The names are
 # those of the invoice-header row, so they do not describe the detail values:
@@ -65,39 +68,23 @@ def csv_listing(listing: DataFrame, suffix: str = CSV_SUFFIX) -> DataFrame:
             .withColumnRenamed("file_name", "source_file"))
 
 
-def _field_count(record: Column) -> Column:
-    """Number of CSV fields: commas outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(record, '"[^"]*"', "")
-    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + F.lit(1)
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+    return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
 
 
-def parse_records(records: DataFrame, max_fields: int = MAX_FIELDS, exact_length: bool = False) -> DataFrame:
-    """``(source_file, line_no, cells)``: each record split into its CSV fields.
+def parse_records(records: DataFrame) -> DataFrame:
+    """``(source_file, line_no, cells)``: each record split into all its CSV fields.
 
     Comma separated, ``"`` quoting, ``""`` is one quote inside quotes, and a
     quoted field may hold commas and line breaks. Quotes are removed, white
     space kept, empty fields are null and any other text (``NA`` too) stays.
-    Parsing is the JVM's CSV parser through ``from_csv``.
-
-    Without ``exact_length`` the array has ``max_fields`` entries, padded
-    with nulls, which is all that reading fields by position needs; with it
-    the array is cut to the record's own field count (an extra scan of the
-    text, so only for outputs that show the cells).
     """
-    schema = ", ".join(f"f{i} STRING" for i in range(max_fields))
-    parsed = F.from_csv(F.col("record"), schema,
-                        {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    # Generators (here over one-element arrays, so one row per record) are
-    # optimizer barriers: the parse runs once per record instead of being
-    # inlined into each of its many later uses.
-    structs = records.select("source_file", "line_no", "record", F.explode(F.array(parsed)).alias("_p"))
-    fields = F.array(*[F.col("_p").getField(f"f{i}") for i in range(max_fields)])
-    if exact_length:
-        n = F.least(_field_count(F.col("record")), F.lit(max_fields))
-        cells = F.slice(fields, F.lit(1), n.cast("int"))
-    else:
-        cells = fields
-    return structs.select("source_file", "line_no", F.explode(F.array(cells)).alias("cells"))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(FIELD), F.lit(1))
+    # A generator over a one-element array keeps the optimizer from inlining
+    # the parse into each of its many later uses.
+    return records.select("source_file", "line_no", F.explode(F.array(F.transform(fields, _unquoted))).alias("cells"))
 
 
 def _position(header: Column, name: str) -> Column:

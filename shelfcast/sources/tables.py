@@ -148,17 +148,20 @@ class Warehouse:
         rows now, so its earlier rows stop being current. Re-running the
         same load overwrites its own partition. ``full`` empties the table.
         """
-        data = rows.select(*STAGING_COLUMNS).withColumn("load_id", F.lit(load_id))
-        w = data.write.partitionBy("load_id").mode("overwrite")
-        if not full:
-            w = w.option("partitionOverwriteMode", "dynamic")
-        w.parquet(self.path("staging"))
-        manifest = (files.select("source_file").distinct()
-                    .withColumn("staged_at", F.current_timestamp()).withColumn("load_id", F.lit(load_id)))
-        mw = manifest.write.partitionBy("load_id").mode("overwrite")
-        if not full:
-            mw = mw.option("partitionOverwriteMode", "dynamic")
-        mw.parquet(self.path("staged_files"))
+        self._write_load("staging", rows.select(*STAGING_COLUMNS), load_id, full)
+        manifest = files.select("source_file").distinct().withColumn("staged_at", F.current_timestamp())
+        self._write_load("staged_files", manifest, load_id, full)
+
+    def _write_load(self, table: str, rows: DataFrame, load_id: str, full: bool = False) -> None:
+        """Make ``rows`` all that ``load_id`` has in ``table``, also when there are none.
+
+        ``full`` empties the table of every other load as well.
+        """
+        if full:
+            (rows.withColumn("load_id", F.lit(load_id)).write.partitionBy("load_id").mode("overwrite")
+             .parquet(self.path(table)))
+        else:
+            rows.write.mode("overwrite").parquet(f"{self.path(table)}/load_id={load_id}")
 
     # -- line items --------------------------------------------------------
     def own_line_items(self, exclude_load: str | None = None) -> DataFrame:
@@ -175,11 +178,7 @@ class Warehouse:
         return self.seed.select(*LINE_ITEM_COLUMNS).unionByName(own)
 
     def write_line_items(self, rows: DataFrame, load_id: str, full: bool = False) -> None:
-        data = rows.select(*LINE_ITEM_COLUMNS).withColumn("load_id", F.lit(load_id))
-        w = data.write.partitionBy("load_id").mode("overwrite")
-        if not full:
-            w = w.option("partitionOverwriteMode", "dynamic")
-        w.parquet(self.path("line_items"))
+        self._write_load("line_items", rows.select(*LINE_ITEM_COLUMNS), load_id, full)
 
     # -- weekly ------------------------------------------------------------
     def weekly(self) -> DataFrame:
@@ -213,8 +212,7 @@ class Warehouse:
 
     # -- reports and load log ------------------------------------------------
     def write_report(self, table: str, rows: DataFrame, load_id: str) -> None:
-        (rows.withColumn("load_id", F.lit(load_id)).write.partitionBy("load_id").mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(self.path(table)))
+        self._write_load(table, rows, load_id)
 
     def report(self, table: str, load_id: str | None = None) -> DataFrame:
         schema = {"load_audit": AUDIT_SCHEMA, "rejected_files": REJECTED_SCHEMA}[table]
@@ -227,10 +225,10 @@ class Warehouse:
         (self.spark.createDataFrame([(load_id, state)], "load_id string, state string")
          .withColumn("at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.path("loads")))
 
-    def pending_load(self) -> str | None:
-        """The id of a load that started and never committed, if any."""
+    def pending_load(self, prefix: str) -> str | None:
+        """The id, beginning with ``prefix``, of a load that started and never committed, if any."""
         log = self._read("loads", LOADS_SCHEMA)
-        started = log.filter(F.col("state") == "started").select("load_id", "at")
+        started = log.filter((F.col("state") == "started") & F.col("load_id").startswith(prefix)).select("load_id", "at")
         done = log.filter(F.col("state") == "committed").select("load_id")
         rows = started.join(done, "load_id", "left_anti").orderBy("at").limit(1).collect()
         return rows[0]["load_id"] if rows else None

@@ -2,7 +2,10 @@
 
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from shelfcast.__main__ import run
+from shelfcast.sources.tables import Warehouse
 from tests.test_ingest import FILES, FULL, _detail, _file
 
 
@@ -21,6 +24,11 @@ def test_reload_datasets_baseline(spark, tmp_path):
     assert out["line_items"] == 4 + 30
     again = run(["load-new", "--exports", str(exports), "--warehouse", wh], spark)
     assert again["line_items"] == 34 and again["audit"] == []
+    (exports / "f.csv").write_text("\n".join(_file(FULL, [_detail(FULL, "Detail", "3001", "08/03/2026", "101", "1", "2.00", "2.00")])) + "\n")
+    one = run(["load-one", "--exports", str(exports), "--warehouse", wh, "--file", "f.csv"], spark)
+    assert one["load_id"] and one["line_items"] == 35
+    assert run(["weekly", "--warehouse", wh], spark)["weekly_rows"] == Warehouse(spark, wh).line_items().select(
+        F.trunc("invoice_date", "week"), "sku_id").distinct().count()
     ds = run(["datasets", "--warehouse", wh, "--out", str(tmp_path / "ds")], spark)
     assert ds == {"train": 15, "test": 6}
     base = run(["baseline", "--datasets", str(tmp_path / "ds")], spark)

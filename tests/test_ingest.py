@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.pricing import discount_pct, promo_flag
 from shelfcast.operators import ingest
 from shelfcast.plans.loading import ExportSet, load_new, reload_all
+from shelfcast.sources import exports
 from shelfcast.sources.tables import Warehouse
 from tests.conftest import same_rows
 
@@ -131,11 +132,11 @@ def test_restart_after_partial_load_equals_one_run(spark, exports_df, tmp_path):
     load_new(spark, exp, clean)
     expected = sorted(map(tuple, clean.line_items().collect()))
     wh = _warehouse(spark, tmp_path)
-    wh.log_load("stopped", "started")
+    wh.log_load("load-stopped", "started")
     first = exp.listing.filter(F.col("source_file") == "a.csv")
-    wh.replace_staging(exp.staging(first), first, "stopped")
-    wh.write_line_items(ingest.first_wins(exp.lines(first)).limit(1), "stopped")
-    assert load_new(spark, exp, wh) == "stopped"
+    wh.replace_staging(exp.staging(first), first, "load-stopped")
+    wh.write_line_items(ingest.first_wins(exp.lines(first)).limit(1), "load-stopped")
+    assert load_new(spark, exp, wh) == "load-stopped"
     assert sorted(map(tuple, wh.line_items().collect())) == expected
     assert wh.staging().count() == clean.staging().count()
 
@@ -178,3 +179,39 @@ def test_folder_of_files_loads_like_the_records_table(spark, exports_df, tmp_pat
     assert status == {"a.csv": "accepted", "b.csv": "accepted", "c.csv": "rejected",
                       "d.csv": "rejected", "e.csv": "rejected"}
     same_rows(from_folder.lines().collect(), from_table.lines().collect())
+
+
+def test_records_keep_all_fields_and_stray_quotes(spark):
+    wide = ",".join(f"f{i}" for i in range(38)) + ",Trip,ZipCode"
+    rows = [("a.csv", 0, wide), ("a.csv", 1, '5" pipe,b,6" c,d'), ("a.csv", 2, 'x,"a ""b"", c\nd",,"",'), ("a.csv", 3, ""),
+            ("a.csv", 4, '"' + "long, " * 50_000 + '",end')]
+    cells = {r.line_no: r.cells for r in exports.parse_records(spark.createDataFrame(rows, "source_file string, line_no long, record string")).collect()}
+    assert cells[0] == wide.split(",")
+    assert cells[1] == ['5" pipe', "b", '6" c', "d"]
+    assert cells[2] == ["x", 'a "b", c\nd', None, None, None] and cells[3] == [None]
+    assert len(cells[4]) == 2 and len(cells[4][0]) == 300_000
+
+
+def test_mended_export_loads_on_the_next_reload(spark, tmp_path):
+    folder, wh = tmp_path / "exports", Warehouse(spark, str(tmp_path / "wh"))
+    folder.mkdir()
+    (folder / "a.csv").write_text("\n".join(FILES["a.csv"]) + "\n")
+    (folder / "b.csv").write_text("")
+    reload_all(spark, ExportSet.read_folder(spark, str(folder)), wh)
+    assert [r.source_file for r in wh.report("rejected_files").collect()] == ["b.csv"]
+    (folder / "b.csv").write_text("\n".join(FILES["b.csv"]) + "\n")
+    reload_all(spark, ExportSet.read_folder(spark, str(folder)), wh)
+    assert wh.report("rejected_files").count() == 0
+    assert wh.line_items().where("source_file = 'b.csv'").count() > 0
+
+
+def test_empty_rewrite_leaves_no_old_rows(spark, exports_df, tmp_path):
+    exp, wh = ExportSet.read(*exports_df), Warehouse(spark, str(tmp_path / "wh"))
+    lines = ingest.first_wins(exp.lines())
+    wh.write_line_items(lines, "load-1")
+    wh.write_line_items(lines, "stream-x-1")
+    wh.write_line_items(lines.limit(0), "load-1")
+    assert {r.load_id for r in wh.own_line_items().select("load_id").distinct().collect()} == {"stream-x-1"}
+    wh.log_load("stream-x-1", "started")
+    assert load_new(spark, exp, wh).startswith("load-")
+    assert wh.own_line_items().where("load_id = 'stream-x-1'").count() == lines.count()

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.weekly import weekly_demand
 from shelfcast.plans.loading import ExportSet
+from shelfcast.plans.streams import weekly_demand_stream
 from shelfcast.schemas import LINE_ITEMS
 from shelfcast.sources.tables import Warehouse
 from shelfcast.streaming import exports as export_stream
 from shelfcast.streaming.weekly import read_weekly, start_weekly_stream
-from tests.conftest import same_rows
+from tests.conftest import data_dir, same_rows
 from tests.test_ingest import FULL, _detail, _file
 
 
@@ -88,3 +89,15 @@ def test_export_stream_keeps_weekly_current(spark, tmp_path):
     # b.csv arrived first, so its copy of (1001, 007) holds: 99 + 6 units that week.
     w = {(r["week_start"], r["sku_id"]): float(r["units_week"]) for r in weekly.collect()}
     assert w[(date(2026, 2, 16), "007")] == 105.0
+
+
+def test_stream_reads_a_table_of_several_parts(spark, tmp_path):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/invoice_lines.parquet")
+    lines.repartition(3).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    same_rows(weekly_demand_stream(spark, str(tmp_path)).collect(), weekly_demand(lines).collect())
+
+
+def test_each_checkpoint_has_its_own_series(spark, tmp_path):
+    first = export_stream.checkpoint_series(spark, str(tmp_path / "a"))
+    assert export_stream.checkpoint_series(spark, str(tmp_path / "a")) == first
+    assert export_stream.checkpoint_series(spark, str(tmp_path / "b")) != first
