@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.storage import written
+
 
 # Words that an aligned block must have together before it goes; shorter ones are headings,
 # licence lines and the like, which a document may share by right.
@@ -126,6 +128,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
                      F.size(F.split("at.content", " ")).alias("words"), F.struct("order", "at.line").alias("place")))
     own = lines.groupBy("hash", "check", "doc_id", "text_hash").agg(
         F.first("words").alias("words"), F.collect_set("place").alias("here"))
+    # Stored, so that the join below has the lines alone to deal and can split a frequent one.
+    own = written(own, "document-lines")
     first = own.groupBy("hash", "check").agg(
         F.min(F.struct("doc_id", "text_hash", F.col("here.order").alias("there"))).alias("first"),
         F.count("*").alias("documents")).where("documents > 1")
