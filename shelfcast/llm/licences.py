@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,8 @@ NAMES = (
     ("apache-2.0", "apache", rf"apache(?: software)?{V}2(?: 0)?"),
     ("apache-1.1", "apache", rf"apache(?: software)?{V}1 1"),
     ("apache", "apache", r"apache(?: software)? license"),
-    ("mit-0", "mit", r"mit 0|mit no attribution"),
-    ("mit", "mit", r"mit(?: x11)? license"),
+    ("mit-0", "attribution", r"mit no attribution"),
+    ("mit", "license", r"mit(?: x11)? license"),
     ("mit", "expat", r"expat license"),
     ("mit", "identifier", r"license identifier mit"),
     ("bsd-4-clause", "bsd", r"bsd 4 clause|4 clause bsd|original bsd license"),
@@ -91,9 +93,8 @@ RULES = tuple((label, word, f"(?<= ){form.format(f'(?:{name})')}(?= )", sure) fo
 def phrase_places(w: Column, phrase: str) -> Column:
     """Where the words of ``phrase`` stand consecutively in ``w``, counted from 0."""
     parts = phrase.split(" ")
-    # Only places of the first word are looked at, and only in texts that have it.
     starts = F.filter(F.sequence(F.lit(0), F.size(w) - len(parts)), lambda i: F.slice(w, i + 1, len(parts)) == F.array(*map(F.lit, parts)))
-    return F.when((F.size(w) >= len(parts)) & F.array_contains(w, parts[-1]), starts).otherwise(F.array().cast("array<int>"))
+    return F.when(reduce(Column.__and__, (F.array_contains(w, p) for p in parts), F.size(w) >= len(parts)), starts).otherwise(F.array().cast("array<int>"))
 
 
 def _detections(line: Column) -> Column:
@@ -127,7 +128,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     rows each keep their result; an empty table gives no rows.
     """
     text = docs.select("doc_id", words(F.col("text")).alias("w")).withColumn("line", F.concat(F.lit(" "), F.array_join("w", " "), F.lit(" ")))
-    hints = sorted({word for _, word, _ in NAMES} | {p.split(" ")[-1] for p in PHRASES})
+    # The rules' words cover the phrases too: "cc", "general" and "reserved".
+    hints = sorted({word for _, word, _ in NAMES})
     # One pass over the words finds texts without any hint; most texts end here.
     hinted = text.withColumn("hinted", F.arrays_overlap("w", F.array(*map(F.lit, hints))))
     none = F.array().cast("array<struct<rule:int,label:string,sure:double,start:int,end:int>>")
