@@ -92,7 +92,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> dict:
         fitted = gbm.fit_forecaster(train, test)
         scored = gbm.scored(fitted, test)
         m = ev.forecast_metrics(scored).first()
-        fitted.model.write().overwrite().save(args.model)
+        fitted.save(args.model)
         out.update(best_round=fitted.best_round, mae=m["mae"], rmse=m["rmse"],
                    worst=[(r["sku_id"], r["mae"]) for r in ev.top_mae(scored, 10).collect()])
     for k, v in out.items():
