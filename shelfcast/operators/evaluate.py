@@ -248,6 +248,14 @@ def reorder_points(scored: DataFrame, lead_time_weeks: float = 1.0, service_z: f
     ).withColumn("reorder_point", F.col("lead_time_demand") + F.col("safety_stock"))
 
 
+def weekly_reorder_points(rows: DataFrame, lead_weeks: float = 2.0, service_z: float = 1.645) -> DataFrame:
+    """Per product: mean weekly demand over the lead time, plus stock against naive errors."""
+    return rows.groupBy("sku_id").agg(
+        F.max("week_start").alias("last_week"), F.avg("units_week").alias("avg_weekly_demand"),
+        (F.stddev_samp(F.col(ACTUAL) - F.col("lag_1")) * service_z).alias("safety_stock"),
+    ).withColumn("reorder_point", F.col("avg_weekly_demand") * lead_weeks + F.col("safety_stock"))
+
+
 def walk_forward(rows: DataFrame, folds: int = 4, test_weeks: int = 6, min_weeks: int = 8) -> DataFrame:
     """Naive-forecast error on successive ``test_weeks``-row windows per product.
 

@@ -139,6 +139,34 @@ def build_datasets(weekly: DataFrame, min_weeks: int = MIN_WEEKS,
     return split_per_sku(kept, test_weeks)
 
 
+def intermittent_demand(weekly: DataFrame) -> DataFrame:
+    """Per product: how many weeks of its span had demand, and how the units spread.
+
+    The span runs from a product's first to its last row. A week without a row counts as zero
+    units, but is never made into a row: gaps come from the distance between weeks that sold.
+    Returns and zeros are no demand, but count as they are in the mean and deviation.
+    """
+    week = F.floor(F.datediff("week_start", F.lit("1970-01-05").cast("date")) / 7)
+    units = F.col("units_week").cast("double")
+    earlier = _series().rowsBetween(Window.unboundedPreceding, -1)
+    rows = weekly.select("sku_id", "week_start", week.alias("week"), units.alias("units"),
+                         F.when(units > 0, week).alias("sold"))
+    rows = rows.withColumn("gap", F.col("sold") - F.last("sold", ignorenulls=True).over(earlier) - 1)
+    per = rows.groupBy("sku_id").agg(
+        F.min("week").alias("first"), F.max("week").alias("last"), F.count("sold").alias("n_demand_weeks"),
+        F.min("sold").alias("first_sold"), F.max("sold").alias("last_sold"), F.max("gap").alias("gap"),
+        F.count("units").alias("k"), F.avg("units").alias("m"), F.var_pop("units").alias("v"))
+    per = per.withColumn("n_weeks", F.col("last") - F.col("first") + 1)
+    per = per.withColumn("mean_units", F.col("m") * F.col("k") / F.col("n_weeks"))
+    # Squares around the mean over all weeks, from those around the mean of the rows.
+    squares = F.expr("k * v + k * pow(m - mean_units, 2) + (n_weeks - k) * pow(mean_units, 2)")
+    gap = F.when(F.col("n_demand_weeks") == 0, F.col("n_weeks")).otherwise(
+        F.greatest("gap", F.col("first_sold") - F.col("first"), F.col("last") - F.col("last_sold")))
+    return per.select("sku_id", "n_weeks", "n_demand_weeks", (1 - F.col("n_demand_weeks") / F.col("n_weeks")).alias("zero_share"),
+                      "mean_units", F.when(F.col("n_weeks") > 1, F.sqrt(squares / (F.col("n_weeks") - 1))).alias("std_units"),
+                      gap.cast("long").alias("longest_gap"))
+
+
 def staged_datasets(weekly: DataFrame, min_weeks: int = MIN_WEEKS,
                     test_weeks: int = TEST_WEEKS) -> DataFrame:
     """Every weekly row with its stage flags, for profiles (one window pass).

@@ -72,15 +72,14 @@ def build_and_save(weekly: DataFrame, out_dir: str, min_weeks: int = fx.MIN_WEEK
                    test_weeks: int = fx.TEST_WEEKS) -> DataFrame:
     """Build the datasets, overwrite train and test under ``out_dir``, read back.
 
-    The build runs once into a single write of both splits (partitioned by
-    ``split``); the two datasets are then separate folders read back from it.
+    The rows are kept while the two sets are written, so the build runs once.
     """
-    spark = weekly.sparkSession
-    built = fx.build_datasets(weekly, min_weeks, test_weeks)
-    built.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/_built")
-    both = spark.read.parquet(f"{out_dir}/_built")
-    tables.write_datasets(both.filter(F.col("split") == "train"), both.filter(F.col("split") == "test"), out_dir)
-    train, test = tables.read_datasets(spark, out_dir)
+    built = fx.build_datasets(weekly, min_weeks, test_weeks).persist()
+    try:
+        tables.write_datasets(built.where("split = 'train'"), built.where("split = 'test'"), out_dir)
+    finally:
+        built.unpersist()
+    train, test = tables.read_datasets(weekly.sparkSession, out_dir)
     return tables.with_split(train, test)
 
 
@@ -104,6 +103,11 @@ def history_profile(spark: SparkSession, folder: str) -> DataFrame:
     return describe(per, "n")
 
 
+def intermittent_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """How regularly each product sells, to choose a forecast that suits it."""
+    return fx.intermittent_demand(_weekly(spark, folder))
+
+
 def read_datasets(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     return tables.with_split(t.train_rows, t.test_rows)

@@ -17,7 +17,7 @@ from shelfcast.operators import features as fx
 from shelfcast.operators.weekly import weekly_demand as weekly_rollup
 from shelfcast.operators.weekly import with_week_start
 from shelfcast.plans.datasets import build_and_save
-from shelfcast.plans.loading import ExportSet, load_new, load_one_file, reload_all
+from shelfcast.plans.loading import BATCH_PREFIX, ExportSet, load_new, load_one_file, reload_all
 from shelfcast.schemas import LINE_ITEM_COLUMNS
 from shelfcast.session import new_work_dir
 from shelfcast.sources import exports
@@ -176,7 +176,7 @@ def restart_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     exp = ExportSet.read(t.invoice_records, t.export_files)
     wh = Warehouse(spark, new_work_dir(spark, "restart_ingest_after_stop"), seed_line_items=t.invoice_lines)
-    load_id = "interrupted-load"
+    load_id = f"{BATCH_PREFIX}interrupted"
     wh.log_load(load_id, "started")
     names = exp.listing.select("source_file")
     first_half = names.orderBy("source_file").limit(max(1, exp.bound // 2))
@@ -204,6 +204,17 @@ def exports_to_naive_metrics(spark: SparkSession, folder: str) -> DataFrame:
                    (F.sum("a") / F.sum("n")).alias("mae"), F.sqrt(F.sum("s") / F.sum("n")).alias("rmse"))
 
 
+def weekly_reorder_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly run: load new exports, rebuild demand and datasets, and set reorder points."""
+    t = TableFolder(spark, folder)
+    wh = Warehouse(spark, new_work_dir(spark, "weekly_reorder_run"), seed_line_items=t.invoice_lines)
+    load_new(spark, _exports(spark, folder), wh)
+    print_rejected(wh)
+    wh.write_weekly(weekly_rollup(wh.line_items()))
+    both = build_and_save(wh.weekly(), f"{wh.root}/datasets")
+    return ev.weekly_reorder_points(both.where("split = 'test'"))
+
+
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create the tables in a fresh warehouse, then again (nothing new the second time)."""
     wh = Warehouse(spark, new_work_dir(spark, "create_tables"))

@@ -136,6 +136,21 @@ def reload_all(spark: SparkSession, exp: ExportSet, wh: Warehouse, load_id: str
     return {"load_id": load_id}
 
 
+def _stage_new(exp: ExportSet, wh: Warehouse, stored: DataFrame, load_id: str) -> None:
+    """Stage the accepted exports whose names have no stored line, and list the rejected ones."""
+    exp.persist()
+    try:
+        checks = exp.validation()
+        wh.write_report("rejected_files", checks.filter(F.col("status") == "rejected"), load_id)
+        rejected = wh.report("rejected_files", load_id).select("source_file")
+        candidates = exp.listing.join(rejected, "source_file", "left_anti")
+        loaded_names = ingest.within_range(stored.select("source_file"), candidates, "source_file").distinct()
+        todo = candidates.join(loaded_names, "source_file", "left_anti")
+        wh.replace_staging(exp.staging(todo), todo, load_id)
+    finally:
+        exp.unpersist()
+
+
 def load_new(spark: SparkSession, exp: ExportSet, wh: Warehouse, order: str = "name",
              load_id: str | None = None) -> str:
     """Add new exports on top of the stored line items; resumable.
@@ -144,9 +159,9 @@ def load_new(spark: SparkSession, exp: ExportSet, wh: Warehouse, order: str = "n
     inserted only if its (invoice_num, sku_id) is neither stored nor on an
     earlier line of the same run (earlier file by ``order`` -- 'name' or
     'arrival' -- then lower line_no). If a previous run stopped before its
-    commit, that run is redone under its own id: its partial output is
-    ignored when reading the stored state and overwritten, so the final
-    tables equal one uninterrupted run.
+    commit, it is taken up again under its own id: files that it has staged are
+    not parsed again, and its partial lines are ignored when reading the stored
+    state and overwritten, so the final tables equal one uninterrupted run.
     """
     # Only a load of this kind is taken up again; a stream replays its own.
     pending = wh.pending_load(BATCH_PREFIX)
@@ -155,27 +170,23 @@ def load_new(spark: SparkSession, exp: ExportSet, wh: Warehouse, order: str = "n
     if load_id != pending:
         wh.log_load(load_id, "started")
     stored = wh.line_items(exclude_load=load_id)
-    exp.persist()
-    try:
-        checks = exp.validation()
-        wh.write_report("rejected_files", checks.filter(F.col("status") == "rejected"), load_id)
-        rejected = wh.report("rejected_files", load_id).select("source_file")
-        candidates = exp.listing.join(rejected, "source_file", "left_anti")
-        loaded_names = ingest.within_range(stored.select("source_file"), candidates, "source_file").distinct()
-        todo = candidates.join(loaded_names, "source_file", "left_anti")
-        wh.replace_staging(exp.staging(todo), todo, load_id)
-    finally:
-        exp.unpersist()
-    staged = wh.staging().join(todo.select("source_file"), "source_file", "left_semi")
+    if not wh.reached(load_id, "staged"):
+        _stage_new(exp, wh, stored, load_id)
+        wh.log_load(load_id, "staged")
+    todo, staged = wh.staged_files(load_id), wh.staging(load_id)
     lines = ingest.line_items(staged, exp.formats, exp.threshold)
     if order == "arrival":
-        lines = lines.join(todo.select("source_file", "arrived_at"), "source_file")
+        lines = lines.join(exp.listing.select("source_file", "arrived_at"), "source_file")
         winners = ingest.first_wins(lines, order=("arrived_at", "source_file", "line_no")).drop("arrived_at")
     else:
         winners = ingest.first_wins(lines)
-    # Staged rows are already written, so their count is a cheap, proven bound.
-    inserted = ingest.not_stored(winners, stored, incoming_rows=staged.count())
-    wh.write_line_items(inserted, load_id)
+    winners.persist()
+    try:
+        # Staged rows are already written, so their count is a cheap, proven bound.
+        inserted = ingest.not_stored(winners, stored, incoming_rows=staged.count())
+        wh.write_line_items(inserted, load_id)
+    finally:
+        winners.unpersist()
     mine = wh.own_line_items().filter(F.col("load_id") == load_id)
     audit = ingest.load_audit(staged, mine, todo)
     wh.write_report("load_audit", audit, load_id)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,38 +136,43 @@ def reorder_points(spark: SparkSession, folder: str) -> DataFrame:
     return ev.reorder_points(_scored(spark, folder))
 
 
+def _long(section: str, report: DataFrame) -> DataFrame:
+    """A report with one row for each of its figures; what names a row stays in columns."""
+    names = {"rank": "int", "sku_id": "string", "week_start": "date", "label": "string"}
+    figures = [c for c in report.columns if c not in names]
+    kept = [(F.col(c) if c in report.columns else F.lit(None)).cast(t).alias(c) for c, t in names.items()]
+    wide = report.select(*kept, *(F.col(c).cast("double").alias(c) for c in figures))
+    return wide.unpivot(list(names), figures, "metric", "value").select(F.lit(section).alias("section"), "*")
+
+
 def naive_error_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """Every breakdown of the naive errors, as one long table of sections.
+    """Every table and chart of the naive errors, as one long table of sections.
 
-    Each report is computed from one cached scored set; the result lists
-    ``(section, key, metric, value)`` so that one DataFrame carries them all.
+    Each figure is a row ``(section, rank, sku_id, week_start, label, metric, value)``;
+    columns that a section doesn't use are null.
     """
     ensure_checkpoint_dir(spark)
     scored = _scored(spark, folder).cache()
     try:
-        parts = []
-
-        def add(section: str, df: DataFrame, key: str, metrics: list[str]) -> None:
-            for m in metrics:
-                parts.append(df.select(F.lit(section).alias("section"),
-                                       F.col(key).cast("string").alias("key"),
-                                       F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")))
-
-        add("metrics", ev.forecast_metrics(scored).withColumn("k", F.lit("all")), "k", ["n_rows", "mae", "rmse"])
-        add("summary", ev.error_summary(scored).withColumn("m", F.lit("value")), "statistic", ["value"])
-        add("value_counts", ev.error_value_counts(scored), "abs_error", ["n_rows"])
-        add("histogram", ev.error_histogram(scored), "bin", ["bin_start", "bin_end", "n_rows"])
-        add("scorecard", ev.sku_scorecard(scored), "sku_id", ["n_rows", "mean_actual", "mean_prediction", "mae", "rmse"])
-        add("worst", ev.worst_skus(scored, 15), "rank", ["mae"])
-        add("best", ev.best_skus(scored, 15), "rank", ["mae"])
-        add("promo", ev.error_by_promo(scored), "promo_flag_week", ["n_rows", "mean_abs_error", "mean_actual", "mean_prediction"])
-        add("discount", ev.error_by_discount(scored, FRACTION_EDGES), "discount_bucket", ["n_rows", "mean_abs_error", "mean_actual"])
-        add("discount_percent", ev.error_by_discount(scored, PERCENT_EDGES), "discount_bucket", ["n_rows", "mean_abs_error", "mean_actual"])
-        add("week", ev.error_by_week(scored), "week_start", ["n_rows", "mean_abs_error", "total_actual", "total_prediction"])
-        add("largest", ev.largest_errors(scored, 20), "rank", ["abs_error"])
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.checkpoint(eager=True)
+        sections = {
+            "preview": ev.preview_rows(scored),
+            "metrics": ev.forecast_metrics(scored),
+            "error_summary": ev.error_summary(scored).withColumnRenamed("statistic", "label"),
+            "error_counts": ev.error_value_counts(scored),
+            "error_histogram": ev.error_histogram(scored).withColumnRenamed("bin", "rank"),
+            "actual_vs_predicted": ev.actual_vs_predicted(scored),
+            "scorecard": ev.sku_scorecard(scored),
+            "worst": ev.worst_skus(scored, 15),
+            "best": ev.best_skus(scored, 15),
+            "worst_series": ev.worst_sku_series(scored),
+            "by_promo": ev.error_by_promo(scored).withColumnRenamed("promo_flag_week", "label"),
+            "by_discount": ev.error_by_discount(scored, FRACTION_EDGES).withColumnRenamed("discount_bucket", "label"),
+            "by_discount_percent": ev.error_by_discount(scored, PERCENT_EDGES).withColumnRenamed("discount_bucket", "label"),
+            "by_week": ev.error_by_week(scored),
+            "sample_series": ev.sample_sku_series(scored, 4),
+            "largest": ev.largest_errors(scored, 20),
+            "summary": ev.evaluation_summary(scored).withColumnRenamed("worst_sku", "sku_id"),
+        }
+        return reduce(DataFrame.unionByName, (_long(n, r) for n, r in sections.items())).checkpoint()
     finally:
         scored.unpersist()

@@ -420,3 +420,17 @@ file_lines AS (
 SELECT {_LINE_COLS} FROM file_lines f
 WHERE NOT EXISTS (SELECT 1 FROM invoice_lines s WHERE s.source_file = f.source_file)
   AND NOT EXISTS (SELECT 1 FROM invoice_lines s WHERE s.invoice_num = f.invoice_num AND s.sku_id = f.sku_id)"""
+
+INTERMITTENT_DEMAND = """
+WITH spans AS (SELECT sku_id, min(week_start) AS lo, max(week_start) AS hi FROM sku_weeks GROUP BY sku_id),
+weeks AS (SELECT sku_id, unnest(generate_series(lo, hi, INTERVAL 7 DAY))::DATE AS week_start FROM spans),
+filled AS (SELECT w.sku_id, w.week_start, coalesce(s.units_week, 0)::DOUBLE AS units
+           FROM weeks w LEFT JOIN sku_weeks s USING (sku_id, week_start)),
+runs AS (SELECT *, count(*) FILTER (units > 0) OVER (PARTITION BY sku_id ORDER BY week_start) AS run FROM filled),
+gaps AS (SELECT sku_id, run, count(*) FILTER (units <= 0) AS gap FROM runs GROUP BY ALL),
+longest AS (SELECT sku_id, max(gap) AS longest_gap FROM gaps GROUP BY sku_id)
+SELECT sku_id, count(*) AS n_weeks, count(*) FILTER (units > 0) AS n_demand_weeks,
+       1 - count(*) FILTER (units > 0) / count(*) AS zero_share, avg(units) AS mean_units,
+       stddev_samp(units) AS std_units, any_value(longest_gap) AS longest_gap
+FROM filled JOIN longest USING (sku_id) GROUP BY sku_id
+"""

@@ -21,7 +21,7 @@ The warehouse keeps Parquet tables under one root folder:
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -136,9 +136,15 @@ class Warehouse:
         m = self._staged_files()
         return m.groupBy("source_file").agg(F.max_by("load_id", F.struct("staged_at", "load_id")).alias("load_id"))
 
-    def staging(self) -> DataFrame:
-        """Staging rows of each file's latest load only."""
+    def staged_files(self, load_id: str) -> DataFrame:
+        """``source_file`` of every file that a load staged."""
+        return self._staged_files().filter(F.col("load_id") == load_id).select("source_file")
+
+    def staging(self, load_id: str | None = None) -> DataFrame:
+        """Staging rows of one load, or else of each file's latest load."""
         rows = self._read("staging", _with_partition(STAGING, "load_id"))
+        if load_id is not None:
+            return rows.filter(F.col("load_id") == load_id).select(*STAGING_COLUMNS)
         return rows.join(self.current_staging_loads(), ["source_file", "load_id"], "left_semi").select(*STAGING_COLUMNS)
 
     def replace_staging(self, rows: DataFrame, files: DataFrame, load_id: str, full: bool = False) -> None:
@@ -189,8 +195,12 @@ class Warehouse:
 
         Partitioned by week, so a later load can replace only its weeks.
         """
-        (weekly.select(*[f.name for f in WEEKLY.fields]).write.mode("overwrite").partitionBy("week_start")
-         .parquet(self.path("sku_weekly")))
+        self._by_week(weekly).mode("overwrite").partitionBy("week_start").parquet(self.path("sku_weekly"))
+
+    @staticmethod
+    def _by_week(weekly: DataFrame) -> DataFrameWriter:
+        """Gathers each week's rows first, so that a week is a few files, not one for every task."""
+        return weekly.select(*[f.name for f in WEEKLY.fields]).hint("rebalance", F.col("week_start")).write
 
     def refresh_weeks(self, load_id: str, rollup) -> None:
         """Recompute and replace only the weeks that ``load_id``'s lines touch.
@@ -207,7 +217,7 @@ class Warehouse:
             return
         lines = self.line_items().filter(F.col("invoice_date").between(F.lit(lo), F.date_add(F.lit(hi), 6)))
         touched = lines.join(weeks, F.trunc(lines["invoice_date"], "week") == weeks["week_start"], "left_semi")
-        (rollup(touched).select(*[f.name for f in WEEKLY.fields]).write.mode("overwrite")
+        (self._by_week(rollup(touched)).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(self.path("sku_weekly")))
 
     # -- reports and load log ------------------------------------------------
@@ -225,6 +235,11 @@ class Warehouse:
         (self.spark.createDataFrame([(load_id, state)], "load_id string, state string")
          .withColumn("at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.path("loads")))
 
+    def reached(self, load_id: str, state: str) -> bool:
+        """Whether a load has logged a state."""
+        log = self._read("loads", LOADS_SCHEMA)
+        return not log.filter((F.col("load_id") == load_id) & (F.col("state") == state)).isEmpty()
+
     def pending_load(self, prefix: str) -> str | None:
         """The id, beginning with ``prefix``, of a load that started and never committed, if any."""
         log = self._read("loads", LOADS_SCHEMA)

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from shelfcast.plans import ingest, reports
-from tests.conftest import data_dir
+from tests.conftest import data_dir, same_rows
 
 
 def _test_rows(scale="sf0.01"):
@@ -55,14 +55,21 @@ def test_create_tables_is_idempotent_and_notices_an_old_staging_table(spark, tmp
     assert old._read("staging", _with_partition(STAGING, "load_id")).select("brand_raw").first()[0] is None
 
 
-def test_error_analysis_sections_equal_the_reports(spark):
+def test_error_analysis_holds_every_report(spark):
     folder = data_dir("sf0.01")
-    out = reports.naive_error_analysis(spark, folder)
-    got = {(r["section"], r["key"], r["metric"]): r["value"] for r in out.collect()}
-    m = reports.forecast_metrics(spark, folder).collect()[0]
-    assert got[("metrics", "all", "mae")] == pytest.approx(m["mae"]) and got[("metrics", "all", "n_rows")] == m["n_rows"]
-    for r in reports.error_histogram(spark, folder).collect():
-        assert got[("histogram", str(r["bin"]), "n_rows")] == r["n_rows"]
-    for r in reports.error_by_discount(spark, folder).collect():
-        assert got[("discount", r["discount_bucket"], "n_rows")] == r["n_rows"]
-    assert {k[0] for k in got} >= {"summary", "value_counts", "scorecard", "worst", "best", "promo", "week", "largest"}
+    found = reports.naive_error_analysis(spark, folder).collect()
+    alone = {
+        "preview": reports.preview_rows, "metrics": reports.forecast_metrics, "error_summary": reports.error_summary,
+        "error_counts": reports.error_value_counts, "error_histogram": reports.error_histogram,
+        "actual_vs_predicted": reports.actual_vs_predicted, "scorecard": reports.sku_scorecard,
+        "worst": reports.worst_skus, "best": reports.best_skus, "worst_series": reports.worst_sku_series,
+        "by_promo": reports.error_by_promo, "by_discount": reports.error_by_discount, "by_week": reports.error_by_week,
+        "sample_series": reports.sample_sku_series, "largest": reports.largest_errors, "summary": reports.evaluation_summary,
+    }
+    assert {r["section"] for r in found} == set(alone) | {"by_discount_percent"}
+    for section, job in alone.items():
+        rows = job(spark, folder).collect()
+        for metric in {r["metric"] for r in found if r["section"] == section}:
+            values = [(r["value"],) for r in found if (r["section"], r["metric"]) == (section, metric)]
+            same_rows(values, [(None if r[metric] is None else float(r[metric]),) for r in rows])
+    assert all(r["sku_id"] for r in found if r["section"] in ("worst", "best", "largest", "summary"))

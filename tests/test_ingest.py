@@ -141,6 +141,32 @@ def test_restart_after_partial_load_equals_one_run(spark, exports_df, tmp_path):
     assert wh.staging().count() == clean.staging().count()
 
 
+def test_restart_after_staging_does_not_parse_again(spark, exports_df, tmp_path, monkeypatch):
+    exp = ExportSet.read(*exports_df)
+    clean = _warehouse(spark, tmp_path)
+    load_new(spark, exp, clean)
+    wh = _warehouse(spark, tmp_path)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(wh, "write_line_items", stop)
+        load_new(spark, exp, wh)
+    monkeypatch.setattr(ExportSet, "details", stop)
+    load_new(spark, exp, wh)
+    assert sorted(map(tuple, wh.line_items().collect())) == sorted(map(tuple, clean.line_items().collect()))
+
+
+def test_a_week_is_one_file(spark, tmp_path):
+    wh = _warehouse(spark, tmp_path)
+    rows = spark.range(4000).selectExpr(
+        "date_add(date'2024-01-01', cast(id % 4 * 7 as int)) week_start", "cast(id as string) sku_id",
+        "cast(1 as decimal(28,6)) units_week", "1D avg_net_price", "0D avg_discount_pct", "0 promo_flag_week")
+    wh.write_weekly(rows.repartition(16))
+    assert len(wh.weekly().inputFiles()) == 4
+
+
 @pytest.mark.parametrize("reg,net,pct,flag", [
     ("10.00", "6.50", 35, 1), ("10.00", "7.00", 30, 0), ("10.00", "6.95", 30, 0), ("2.00", "1.39", 31, 1),
     ("8.00", "7.00", 12, 0), ("5.00", "6.00", 0, 0), ("0", "1.00", 0, 0), (None, "1.00", 0, 0),
