@@ -434,3 +434,13 @@ SELECT sku_id, count(*) AS n_weeks, count(*) FILTER (units > 0) AS n_demand_week
        stddev_samp(units) AS std_units, any_value(longest_gap) AS longest_gap
 FROM filled JOIN longest USING (sku_id) GROUP BY sku_id
 """
+
+WEEKLY_REORDER_RUN = "WITH inserted AS (" + LOAD_NEW_EXPORTS + """),
+all_lines AS (SELECT invoice_date, sku_id, units, net_unit_price, discount_pct, promo_flag FROM invoice_lines UNION ALL
+              SELECT invoice_date, sku_id, units, net_unit_price, discount_pct, promo_flag FROM inserted),
+sku_weeks AS (""" + WEEKLY_DEMAND.replace("FROM invoice_lines", "FROM all_lines") + ")" \
+    + _FEATURES.replace("WITH w AS (", ", w AS (", 1) + """
+SELECT sku_id, max(week_start) AS last_week, avg(units_week) AS avg_weekly_demand,
+       1.645 * stddev_samp(target_next_week - lag_1) AS safety_stock,
+       2 * avg(units_week) + 1.645 * stddev_samp(target_next_week - lag_1) AS reorder_point
+FROM split WHERE split = 'test' GROUP BY sku_id"""
