@@ -2,115 +2,72 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.storage import written
 
 
-# Words that an aligned block must have together before it goes; shorter ones are headings,
-# licence lines and the like, which a document may share by right.
+# Words that a passage must have before it goes; shorter ones are headings, licence lines and
+# the like, which a document may share by right.
 MIN_WORDS = 30
+# Odd, so that it has an inverse among the 64-bit numbers.
+BASE = 0x9E3779B97F4A7C15
 
 
-def align(ours: list[tuple[int, int]], theirs: list[tuple[int, int]]) -> dict[int, int]:
-    """Match equal lines of two documents, given as (place, hash) in ascending places.
+def shortest_runs(words: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end (exclusive) of the shortest runs of lines with ``min_words`` words.
 
-    Patience diff: lines that both have exactly once are anchors; the longest run of them
-    that rises in both documents stands, and grows over equal neighbours. What is left is
-    aligned again, so a passage that has moved is matched too. Returns our place: their
-    place.
+    ``words`` has the count of each line, at least 1, and ``bounds`` where each document
+    begins and the last one ends. From every line one run begins and at every line one ends,
+    if the document has words enough. All lines of a longer run lie in such runs within it.
     """
-    matched: dict[int, int] = {}
-    while True:
-        here, there = Counter(h for _, h in ours), Counter(h for _, h in theirs)
-        common = here.keys() & there.keys()
-        if not common:
-            return matched
-        # Without a line that is unique in both, each line's first places are the anchors.
-        unique = {h for h in common if here[h] == 1 and there[h] == 1} or common
-        at: dict[int, int] = {}
-        for i, (_, h) in enumerate(theirs):
-            at.setdefault(h, i)
-        seen, anchors = set(), []
-        for i, (_, h) in enumerate(ours):
-            if h in unique and h not in seen:
-                seen.add(h)
-                anchors.append((i, at[h]))
-        pairs: dict[int, int] = {}
-        taken: set[int] = set()
-        for i, j in _longest_rise(anchors):
-            for step in (1, -1):
-                x, y = (i, j) if step == 1 else (i - 1, j - 1)
-                while 0 <= x < len(ours) and 0 <= y < len(theirs) and x not in pairs and y not in taken and ours[x][1] == theirs[y][1]:
-                    pairs[x] = y
-                    taken.add(y)
-                    x, y = x + step, y + step
-        matched |= {ours[x][0]: theirs[y][0] for x, y in pairs.items()}
-        ours = [line for x, line in enumerate(ours) if x not in pairs]
-        # A line of theirs may answer several of ours: a passage pasted twice goes twice.
-
-
-def _longest_rise(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest part of ``anchors``, ascending in its first member, that ascends in both."""
-    tops: list[int] = []
-    ends: list[int] = []
-    back: list[int] = []
-    for k, (_, j) in enumerate(anchors):
-        pile = bisect_left(tops, j)
-        back.append(ends[pile - 1] if pile else -1)
-        tops[pile : pile + 1] = [j]
-        ends[pile : pile + 1] = [k]
-    run, k = [], ends[-1] if ends else -1
-    while k >= 0:
-        run.append(anchors[k])
-        k = back[k]
-    return run[::-1]
-
-
-def repeated_lines(shared: list[dict], min_words: int) -> list[int]:
-    """Numbers of a document's lines that lie in aligned blocks of ``min_words`` words or more.
-
-    ``shared`` has an entry for each line hash that an earlier document has too: ``hash``,
-    ``words``, ``here`` (its places in this document), ``owner`` and ``there`` (the first
-    document with that line, and its places in it). Places are (order, line number), where
-    order counts lines with text only, so that blank lines don't break a block.
-    """
-    owners = defaultdict(list)
-    words, lines = {}, {}
-    for entry in shared:
-        owners[entry["owner"]].append(entry)
-        for place in entry["here"]:
-            words[place["order"]], lines[place["order"]] = entry["words"], place["line"]
-    matched: set[int] = set()
-    for entries in owners.values():
-        ours = sorted((p["order"], e["hash"]) for e in entries for p in e["here"])
-        theirs = sorted((p, e["hash"]) for e in entries for p in e["there"])
-        matched |= align(ours, theirs).keys()
-    found, block = [], []
-    for order in [*sorted(matched), None]:
-        if block and order != block[-1] + 1:
-            if sum(words[x] for x in block) >= min_words:
-                found += [lines[x] for x in block]
-            block = []
-        block.append(order)
-    return found
+    total = np.concatenate([[0], np.cumsum(words)])
+    line, sizes = np.arange(len(words)), np.diff(bounds)
+    end = np.maximum(np.searchsorted(total, total[:-1] + min_words), line + 1)
+    start = np.minimum(np.searchsorted(total, total[1:] - min_words, "right") - 1, line)
+    onward, back = end <= np.repeat(bounds[1:], sizes), start >= np.repeat(bounds[:-1], sizes)
+    pairs = np.unique(np.concatenate([line[onward] * (len(words) + 1) + end[onward], start[back] * (len(words) + 1) + line[back] + 1]))
+    return pairs // (len(words) + 1), pairs % (len(words) + 1)
+
+
+def run_hashes(lines: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each run of line hashes, the same wherever the run stands."""
+
+    def powers(base: int) -> np.ndarray:
+        factors = np.full(len(lines) + 1, base, np.uint64)
+        factors[0] = 1
+        return np.cumprod(factors)
+
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines.astype(np.uint64) * powers(BASE)[:-1])])
+    return ((sums[end] - sums[start]) * powers(pow(BASE, -1, 1 << 64))[start]).view(np.int64)
+
+
+def _joined(spans: Column) -> Column:
+    """Sorted spans of lines with those that touch or overlap made one."""
+    last = lambda done: F.element_at(done, -1)
+    grown = lambda done, x: F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
+        last(done)["first"].alias("first"), F.greatest(last(done)["last"], x["last"]).alias("last"))))
+    return F.aggregate(F.slice(spans, 2, F.size(spans)), F.slice(spans, 1, 1), lambda done, x: F.when(
+        x["first"] <= last(done)["last"] + 1, grown(done, x)).otherwise(F.concat(done, F.array(x))))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Delete from each document the passages that an earlier one has.
 
     Documents are in the order of ``doc_id``. Lines are equal if their text is, spaces at
-    the ends aside. For each line the first document that has it is its owner; every later
-    one is aligned with the owners of its lines, so a line of thousands of documents makes
-    one link for each, not one for each pair, and no line is too frequent to count. Blocks
-    of matching lines with at least ``min_words`` words are deleted. An owner keeps its
-    line, so one copy of everything stays.
+    the ends aside. A passage is a run of lines with at least ``min_words`` words; it goes if
+    its lines also follow each other in one earlier document, wherever they stand there.
+    Lines without text don't count: they neither break a passage nor go with it.
+
+    Any such passage consists of shortest runs with ``min_words`` words, which are the same
+    in both documents. So each run is looked up by its hash, no line is too frequent to
+    count, and a passage of thousands of documents makes one link for each, not one for each
+    pair. The first document with a run keeps it, so one copy of everything stays.
 
     ``docs`` has ``doc_id`` and ``text``. All its columns return with the text cut, and
     with ``removed_lines``, the number of lines deleted, in place of any column of that
@@ -119,40 +76,40 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     in id and text count as one document, and each gets its result; a second text under
     the same id is a later document. An empty table gives no rows.
     """
-    lines_of = F.split("text", "\n")
     full = F.filter(
-        F.transform(lines_of, lambda x, i: F.struct(i.alias("line"), F.trim(x).alias("content"))),
+        F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), F.trim(x).alias("content"))),
         lambda x: x["content"] != "")
-    lines = (docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(full).alias("order", "at"))
-             .select("doc_id", "text_hash", F.xxhash64("at.content").alias("hash"), F.hash("at.content").alias("check"),
-                     F.size(F.split("at.content", " ")).alias("words"), F.struct("order", "at.line").alias("place")))
-    own = lines.groupBy("hash", "check", "doc_id", "text_hash").agg(
-        F.first("words").alias("words"), F.collect_set("place").alias("here"))
-    # Stored, so that the join below has the lines alone to deal and can split a frequent one.
-    own = written(own, "document-lines")
-    first = own.groupBy("hash", "check").agg(
-        F.min(F.struct("doc_id", "text_hash", F.col("here.order").alias("there"))).alias("first"),
-        F.count("*").alias("documents")).where("documents > 1")
-    later = own.join(first, ["hash", "check"]).where(
-        "not (doc_id = first.doc_id and text_hash = first.text_hash)")
-    shared = later.groupBy("doc_id", "text_hash").agg(
-        F.sum(F.col("words") * F.size("here")).alias("n"),
-        F.collect_list(F.struct("hash", "words", "here", F.xxhash64("first.doc_id", "first.text_hash").alias("owner"),
-                                F.col("first.there").alias("there"))).alias("shared")).where(F.col("n") >= min_words)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in (whole.slice(i, 500) for i in range(0, whole.num_rows, 500)):
-                gone = [repeated_lines(x, min_words) for x in batch["shared"].to_pylist()]
-                yield pa.record_batch([batch["doc_id"], batch["text_hash"], pa.array(gone, pa.list_(pa.int32()))],
-                                      ["doc_id", "text_hash", "gone"])
+    lines = docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.transform(full, lambda x: F.struct(
+            x["line"].alias("line"), F.xxhash64(x["content"]).alias("hash"), F.hash(x["content"]).alias("check"),
+            F.size(F.split(x["content"], " ")).alias("words"))).alias("lines"))
 
-    repeated = shared.select(F.col("doc_id").cast("long"), "text_hash", "shared").mapInArrow(
-        choose, "doc_id long, text_hash long, gone array<int>").where(F.size("gone") > 0)
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
+                each = batch["lines"].flatten()
+                line, hashes, checks, words = (each.field(k).to_numpy(zero_copy_only=False) for k in ("line", "hash", "check", "words"))
+                bounds = np.concatenate([[0], np.cumsum(batch["lines"].value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+                start, end = shortest_runs(words, bounds, min_words)
+                doc = pa.array(np.searchsorted(bounds, start, "right") - 1)
+                yield pa.record_batch(
+                    [pa.array(run_hashes(hashes, start, end)), pa.array((run_hashes(checks, start, end) >> 32).astype(np.int32)),
+                     batch["doc_id"].take(doc), batch["text_hash"].take(doc), pa.array(line[start]), pa.array(line[end - 1])],
+                    ["hash", "check", "doc_id", "text_hash", "first", "last"])
+
+    own = lines.mapInArrow(runs, "hash long, check int, doc_id long, text_hash long, first int, last int")
+    # Stored, so that the join below has the runs alone to deal and can split a frequent one.
+    own = written(own, "document-runs")
+    document = F.struct("doc_id", "text_hash")
+    owner = own.groupBy("hash", "check").agg(F.min(document).alias("owner"), F.max(document).alias("latest")).where("owner <> latest")
+    later = own.join(owner.drop("latest"), ["hash", "check"]).where(document != F.col("owner"))
+    repeated = later.groupBy("doc_id", "text_hash").agg(_joined(F.sort_array(F.collect_set(F.struct("first", "last")))).alias("gone"))
     found = docs.alias("d").join(repeated.alias("r"), (F.col("d.doc_id") == F.col("r.doc_id")) & (
         F.xxhash64("d.text") == F.col("r.text_hash")), "left")
-    kept = F.array_join(F.filter(F.split("d.text", "\n"), lambda x, i: ~F.array_contains("r.gone", i)), "\n")
-    return found.select(
-        *(F.when(F.col("r.gone").isNull(), F.col("d.text")).otherwise(kept).alias("text") if c == "text" else F.col(f"d.`{c}`")
+    lines_of = F.split("d.text", "\n")
+    kept = F.filter(lines_of, lambda x, i: (F.trim(x) == "") | ~F.exists("r.gone", lambda s: i.between(s["first"], s["last"])))
+    cut = found.withColumn("_kept", F.when(F.col("r.gone").isNotNull(), kept))
+    return cut.select(
+        *(F.when(F.col("_kept").isNull(), F.col("d.text")).otherwise(F.array_join("_kept", "\n")).alias("text") if c == "text" else F.col(f"d.`{c}`")
           for c in docs.columns if c != "removed_lines"),
-        F.coalesce(F.size("r.gone"), F.lit(0)).alias("removed_lines"))
+        F.when(F.col("_kept").isNull(), 0).otherwise(F.size(lines_of) - F.size("_kept")).alias("removed_lines"))

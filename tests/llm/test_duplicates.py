@@ -9,7 +9,7 @@ import xxhash
 from shelfcast.llm import queries
 from shelfcast.llm.components import components
 from shelfcast.llm.embeddings import cell_codes, near_vectors
-from shelfcast.llm.line_dedup import align, drop_repeated_lines
+from shelfcast.llm.line_dedup import drop_repeated_lines
 from shelfcast.llm.simhash import fingerprint, near_duplicates
 
 
@@ -111,13 +111,6 @@ def test_close_vectors_share_cells():
     assert (asking == held).any((1, 2)).mean() > 0.985
 
 
-def test_align_finds_moved_and_repeated_blocks():
-    ours = list(enumerate([9, 1, 2, 3, 8, 5, 5, 6, 1, 2]))
-    theirs = list(enumerate([5, 5, 6, 7, 1, 2, 3]))
-    assert set(align(ours, theirs)) == {1, 2, 3, 5, 6, 7, 8, 9}
-    assert align(ours, []) == {} and align([], theirs) == {}
-
-
 PASSAGE = " ".join(f"word{i}" for i in range(55))
 PARTS = [" ".join(f"part{k}x{i}" for i in range(20)) for k in range(3)]
 
@@ -135,7 +128,7 @@ def test_repeated_lines_go_from_later_documents(documents):
     assert found == {
         (5, "start\nend", 1), (2, f"Intro\n  {PASSAGE} \nmore", 0), (9, "", 1), (7, "\n\n".join(PARTS), 0),
         (8, "own line\nown end", 3), (10, "own line\nIntro\nmore", 0), (11, PARTS[1] + "\nnew", 0), (12, None, 0),
-        (13, "", 0), (None, PASSAGE, 0), (14, "a\r\n\n b", 0), (20, "then", 2), (15, "", 3),
+        (13, "", 0), (None, PASSAGE, 0), (14, "a\r\n\n b", 0), (20, "then", 2), (15, f"{PARTS[2]}\n{PARTS[0]}", 1),
     }
     assert got.count() == len(rows)
     assert drop_repeated_lines(documents([])).count() == 0
@@ -154,3 +147,37 @@ def test_sample_tables(spark):
     assert {r.doc_id: r.component_id for r in got} == least
     assert queries.documents_without_repeated_lines(spark, folder).count() == len(docs)
     assert queries.near_duplicate_vectors(spark, folder).count() == queries.table(spark, folder, "embeddings").count()
+
+
+def test_moved_and_repeated_passages_go(documents):
+    line = {k: " ".join(f"line{k}x{i}" for i in range(16)) for k in range(10)}
+    text = lambda *numbers: "\n".join(line[k] for k in numbers)
+    got = drop_repeated_lines(documents([(1, text(5, 5, 6, 7, 1, 2, 3)), (2, text(9, 1, 2, 3, 8, 5, 5, 6, 1, 2))]))
+    assert {r.doc_id: r.text for r in got.collect()} == {1: text(5, 5, 6, 7, 1, 2, 3), 2: text(9, 8)}
+
+
+def test_lines_of_unrelated_documents_stay(documents):
+    single = [" ".join(f"single{k}x{i}" for i in range(n)) for k, n in enumerate((13, 12, 9))]
+    rows = [(k, f"own {k}\n{x}\nend {k}") for k, x in enumerate(single)] + [(3, "\n".join(single))]
+    assert {(r.doc_id, r.text) for r in drop_repeated_lines(documents(rows)).collect()} == set(rows)
+
+
+def test_repeated_lines_against_every_run(documents):
+    """Lines few and short, so that passages cross, share lines with older documents and touch."""
+    rng = random.Random(6)
+    stock = [" ".join(f"s{k}x{i}" for i in range(rng.choice([1, 4, 9, 14, 33]))) for k in range(14)] + [""]
+    texts = [[rng.choice(stock) for _ in range(rng.randrange(12))] for _ in range(40)]
+    for _ in range(80):
+        a = rng.choice(texts)
+        i = rng.randrange(len(a) + 1)
+        texts.append(rng.choices(stock, k=2) + a[i : i + rng.randrange(9)] + rng.choices(stock, k=2))
+    expected, earlier = {}, set()
+    for n, text in enumerate(texts):
+        full = [i for i, x in enumerate(text) if x]
+        runs = {(a, b): tuple(text[i] for i in full[a:b]) for a in range(len(full)) for b in range(a + 1, len(full) + 1)}
+        gone = {i for (a, b), run in runs.items() if run in earlier and len(" ".join(run).split(" ")) >= 30 for i in full[a:b]}
+        expected[n] = ("\n".join(x for i, x in enumerate(text) if i not in gone), len(gone))
+        earlier |= set(runs.values())
+    got = drop_repeated_lines(documents([(n, "\n".join(x)) for n, x in enumerate(texts)]))
+    assert {r.doc_id: (r.text, r.removed_lines) for r in got.collect()} == expected
+    assert sum(n > 0 for _, n in expected.values()) > 30
