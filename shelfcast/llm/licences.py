@@ -21,6 +21,7 @@ NAMES = (
     ("agpl", "affero", r"(?:gnu )?affero general public license"),
     ("lgpl-2.1", "lesser", rf"(?:gnu )?lesser general public{V}2 1"),
     ("lgpl-2.1", "lgpl", rf"(?:gnu )?lgpl{V}2 1"),
+    ("lgpl-2.0", "lgpl", rf"(?:gnu )?lgpl{V}2(?: 0)?"),
     ("lgpl-3.0", "lesser", rf"(?:gnu )?lesser general public{V}3(?: 0)?"),
     ("lgpl-3.0", "lgpl", rf"(?:gnu )?lgpl{V}3(?: 0)?"),
     ("lgpl-2.0", "library", rf"(?:gnu )?library general public{V}2(?: 0)?"),
@@ -49,6 +50,7 @@ NAMES = (
     ("mpl-2.0", "mozilla", rf"mozilla public{V}2(?: 0)?"),
     ("mpl-2.0", "mpl", rf"mpl{V}2(?: 0)?"),
     ("mpl-1.1", "mozilla", rf"mozilla public{V}1 1"),
+    ("mpl-1.1", "mpl", rf"mpl{V}1 1"),
     ("mpl", "mozilla", r"mozilla public license"),
     ("epl-2.0", "eclipse", rf"eclipse public{V}2(?: 0)?"),
     ("epl-1.0", "eclipse", rf"eclipse public{V}1(?: 0)?"),
@@ -86,8 +88,16 @@ FORMS = (
     (r"(?:subject to|governed by|covered by|see) (?:the )?(?:terms of (?:the )?)?{}", 0.8),
     (r"{}", 0.6),
 )
+
+
+def _gates(word: str, name: str) -> tuple[str, ...]:
+    """Words of which every match of ``name`` holds one: ``word``, also with the version joined on, as in "gplv3"."""
+    version = name.partition(V)[2][:1]
+    return (word, f"{word}{version}", f"{word}v{version}") if version else (word,)
+
+
 # In their order: a rule suppresses later ones whose match lies inside its own.
-RULES = tuple((label, word, f"(?<= ){form.format(f'(?:{name})')}(?= )", sure) for form, sure in FORMS for label, word, name in NAMES)
+RULES = tuple((label, _gates(word, name), f"(?<= ){form.format(f'(?:{name})')}(?= )", sure) for form, sure in FORMS for label, word, name in NAMES)
 
 
 def phrase_places(w: Column, phrase: str) -> Column:
@@ -97,11 +107,13 @@ def phrase_places(w: Column, phrase: str) -> Column:
     return F.when(reduce(Column.__and__, (F.array_contains(w, p) for p in parts), F.size(w) >= len(parts)), starts).otherwise(F.array().cast("array<int>"))
 
 
-def _detections(line: Column) -> Column:
-    """All matches of all rules in ``line``: rule number, label, confidence, start and end."""
-    rules = F.array(*(F.struct(F.lit(i).alias("rule"), F.lit(label).alias("label"), F.lit(f" {word} ").alias("word"),
-                               F.lit(pattern).alias("pattern"), F.lit(sure).alias("sure")) for i, (label, word, pattern, sure) in enumerate(RULES)))
-    fitting = F.filter(rules, lambda r: F.contains(line, r["word"]) & F.regexp_like(line, r["pattern"]))
+def _detections(line: Column, hints: Column) -> Column:
+    """All matches of the rules that ``hints`` open in ``line``: rule number, label, confidence, start and end."""
+    rules = F.array(*(F.struct(F.lit(i).alias("rule"), F.lit(label).alias("label"), F.array(*map(F.lit, gates)).alias("gates"),
+                               F.lit(pattern).alias("pattern"), F.lit(sure).alias("sure")) for i, (label, gates, pattern, sure) in enumerate(RULES)))
+    # The hints as an element of an array, so that they are found once and not for each rule.
+    opened = F.flatten(F.transform(F.array(hints), lambda h: F.filter(rules, lambda r: F.arrays_overlap(r["gates"], h))))
+    fitting = F.filter(opened, lambda r: F.regexp_like(line, r["pattern"]))
 
     def places(r: Column) -> Column:
         matches = F.regexp_extract_all(line, r["pattern"], F.lit(0))
@@ -129,14 +141,14 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     """
     text = docs.select("doc_id", words(F.col("text")).alias("w")).withColumn("line", F.concat(F.lit(" "), F.array_join("w", " "), F.lit(" ")))
     # The rules' words cover the phrases too: "cc", "general" and "reserved".
-    hints = sorted({word for _, word, _ in NAMES})
+    hints = F.array(*map(F.lit, sorted({gate for _, gates, _, _ in RULES for gate in gates})))
     # One pass over the words finds texts without any hint; most texts end here.
-    hinted = text.withColumn("hinted", F.arrays_overlap("w", F.array(*map(F.lit, hints))))
+    hinted = text.withColumn("hinted", F.arrays_overlap("w", hints))
     none = F.array().cast("array<struct<rule:int,label:string,sure:double,start:int,end:int>>")
     found = hinted.select("doc_id", F.size("w").cast("long").alias("n_words"),
                           F.struct(*(F.when(F.col("hinted"), phrase_places(F.col("w"), p)).otherwise(F.array().cast("array<int>")).alias(label)
                                      for p, label in PHRASES.items())).alias("places"),
-                          F.when(F.col("hinted"), _detections(F.col("line"))).otherwise(none).alias("all"))
+                          F.when(F.col("hinted"), _detections(F.col("line"), F.array_intersect("w", hints))).otherwise(none).alias("all"))
     inside = lambda a, b: (a["rule"] != b["rule"]) & (a["start"] >= b["start"]) & (a["end"] <= b["end"]) & (
         (b["rule"] < a["rule"]) | (b["end"] - b["start"] > a["end"] - a["start"]))
     kept = found.withColumn("notices", F.filter("all", lambda a: ~F.exists("all", lambda b: inside(a, b))))

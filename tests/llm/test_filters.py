@@ -142,6 +142,19 @@ def test_licences(documents):
     assert scan_licences(documents([])).count() == 0
 
 
+def licence_labels(documents, texts):
+    rows = {r.doc_id: r for r in scan_licences(documents(list(enumerate(texts)))).collect()}
+    return {text: sorted({x.label for x in rows[i].notices}) for i, text in enumerate(texts)}
+
+
+def test_licence_names_with_joined_versions(documents):
+    expected = {
+        "GPLv2": "gpl-2.0", "GPLv3": "gpl-3.0", "gpl3": "gpl-3.0", "licensed under LGPLv3": "lgpl-3.0", "LGPLv2.1+": "lgpl-2.1", "LGPLv2": "lgpl-2.0",
+        "AGPLv3": "agpl-3.0", "MPLv2": "mpl-2.0", "MPL1.1": "mpl-1.1", "Apache2": "apache-2.0", "ApacheV2.0": "apache-2.0", "Artistic2": "artistic-2.0",
+    }
+    assert licence_labels(documents, expected) == {text: [label] for text, label in expected.items()}
+
+
 def test_sample_licences(spark):
     docs = {r.doc_id: plain_words(r.text) for r in queries.table(spark, data_dir("sf0.01"), "documents").collect()}
     phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
