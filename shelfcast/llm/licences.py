@@ -37,6 +37,7 @@ NAMES = (
     ("apache-2.0", "apache", rf"apache(?: software)?{V}2(?: 0)?"),
     ("apache-1.1", "apache", rf"apache(?: software)?{V}1 1"),
     ("apache", "apache", r"apache(?: software)? license"),
+    ("mit-0", "mit 0", r"(?:license identifier )?mit 0"),
     ("mit-0", "attribution", r"mit no attribution"),
     ("mit", "license", r"mit(?: x11)? license"),
     ("mit", "expat", r"expat license"),
@@ -81,6 +82,11 @@ NAMES = (
     ("public-domain", "domain", r"public domain"),
     ("reserved", "reserved", r"(?:all|some) rights reserved"),
 )
+# "mit" is a common word in German, so what follows it must be seen in the text as written:
+# "MIT-0" is a licence, "mit 0 Punkten" is not.
+SPOTTED = {
+    "mit 0": lambda text, line: F.contains(line, F.lit(" mit 0 ")) & F.regexp_like(text, F.lit("(?i:mit-0)|MIT 0")),
+}
 # How a name may be used, and how sure that makes a notice of a licence.
 FORMS = (
     (r"spdx license identifier {}", 1.0),
@@ -139,16 +145,18 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     highest confidence. Null and empty texts have no words, no notice and score 0. Repeated
     rows each keep their result; an empty table gives no rows.
     """
-    text = docs.select("doc_id", words(F.col("text")).alias("w")).withColumn("line", F.concat(F.lit(" "), F.array_join("w", " "), F.lit(" ")))
+    text = docs.select("doc_id", "text", words(F.col("text")).alias("w")).withColumn("line", F.concat(F.lit(" "), F.array_join("w", " "), F.lit(" ")))
     # The rules' words cover the phrases too: "cc", "general" and "reserved".
     hints = F.array(*map(F.lit, sorted({gate for _, gates, _, _ in RULES for gate in gates})))
+    spotted = {gate: seen(F.coalesce("text", F.lit("")), F.col("line")) for gate, seen in SPOTTED.items()}
     # One pass over the words finds texts without any hint; most texts end here.
-    hinted = text.withColumn("hinted", F.arrays_overlap("w", hints))
+    hinted = text.withColumn("hinted", reduce(Column.__or__, spotted.values(), F.arrays_overlap("w", hints)))
     none = F.array().cast("array<struct<rule:int,label:string,sure:double,start:int,end:int>>")
     found = hinted.select("doc_id", F.size("w").cast("long").alias("n_words"),
                           F.struct(*(F.when(F.col("hinted"), phrase_places(F.col("w"), p)).otherwise(F.array().cast("array<int>")).alias(label)
                                      for p, label in PHRASES.items())).alias("places"),
-                          F.when(F.col("hinted"), _detections(F.col("line"), F.array_intersect("w", hints))).otherwise(none).alias("all"))
+                          F.when(F.col("hinted"), _detections(F.col("line"), F.concat(
+                              F.array_intersect("w", hints), *(F.when(seen, F.array(F.lit(gate))).otherwise(F.array().cast("array<string>")) for gate, seen in spotted.items())))).otherwise(none).alias("all"))
     inside = lambda a, b: (a["rule"] != b["rule"]) & (a["start"] >= b["start"]) & (a["end"] <= b["end"]) & (
         (b["rule"] < a["rule"]) | (b["end"] - b["start"] > a["end"] - a["start"]))
     kept = found.withColumn("notices", F.filter("all", lambda a: ~F.exists("all", lambda b: inside(a, b))))

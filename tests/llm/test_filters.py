@@ -155,6 +155,12 @@ def test_licence_names_with_joined_versions(documents):
     assert licence_labels(documents, expected) == {text: [label] for text, label in expected.items()}
 
 
+def test_mit_without_attribution(documents):
+    expected = {"MIT-0": ["mit-0"], "SPDX-License-Identifier: MIT-0": ["mit-0"], "License-Identifier: mit-0": ["mit-0"], "SPDX-License-Identifier: MIT": ["mit"],
+                "Licensed under MIT-0.": ["mit-0"], "Er endete mit 0 Punkten": [], "ein Tag mit Regen": []}
+    assert licence_labels(documents, expected) == expected
+
+
 def test_sample_licences(spark):
     docs = {r.doc_id: plain_words(r.text) for r in queries.table(spark, data_dir("sf0.01"), "documents").collect()}
     phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
