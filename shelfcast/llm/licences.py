@@ -40,6 +40,7 @@ NAMES = (
     ("mit-0", "mit 0", r"(?:license identifier )?mit 0"),
     ("mit-0", "attribution", r"mit no attribution"),
     ("mit", "license", r"mit(?: x11)? license"),
+    ("mit", "under mit", r"(?<=under |under the |terms of |terms of the )mit"),
     ("mit", "expat", r"expat license"),
     ("mit", "identifier", r"license identifier mit"),
     ("bsd-4-clause", "bsd", r"bsd 4 clause|4 clause bsd|original bsd license"),
@@ -82,10 +83,11 @@ NAMES = (
     ("public-domain", "domain", r"public domain"),
     ("reserved", "reserved", r"(?:all|some) rights reserved"),
 )
-# "mit" is a common word in German, so what follows it must be seen in the text as written:
-# "MIT-0" is a licence, "mit 0 Punkten" is not.
+# "mit" is a common word in German, so the words beside it open its rules, and for "MIT-0" the
+# text as written: "mit 0 Punkten" names no licence.
 SPOTTED = {
     "mit 0": lambda text, line: F.contains(line, F.lit(" mit 0 ")) & F.regexp_like(text, F.lit("(?i:mit-0)|MIT 0")),
+    "under mit": lambda text, line: F.contains(line, F.lit(" mit ")) & F.regexp_like(line, F.lit(" (?:under|terms of) (?:the )?mit ")),
 }
 # How a name may be used, and how sure that makes a notice of a licence.
 FORMS = (
@@ -95,6 +97,32 @@ FORMS = (
     (r"{}", 0.6),
 )
 
+# Sentences of the licences themselves, for files that carry the text without its name.
+SOME = r"(?: [^ ]+){0,150}?"
+GRANTED = "permission is hereby granted free of charge to any person"
+BSD = "redistribution and use in source and binary forms with or without modification are permitted"
+ISC = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+TEXTS = (
+    ("mit-0", "hereby", f"{GRANTED} obtaining a copy of this software{SOME} is furnished to do so the software is provided"),
+    ("mit", "hereby", f"{GRANTED} obtaining a copy of this software(?:{SOME} sell copies of the software)?"),
+    ("mit", "sublicense", "to use copy modify merge publish distribute sublicense and or sell copies of the software"),
+    ("ofl", "hereby", f"{GRANTED} obtaining a copy of the font software"),
+    ("boost", "hereby", f"{GRANTED} or organization obtaining a copy of the software and accompanying documentation"),
+    ("apache-1.1", "redistribution", f"{BSD}{SOME} the names apache and apache software foundation"),
+    ("bsd-4-clause", "redistribution", f"{BSD}{SOME} all advertising materials mentioning features(?:{SOME} endorse or promote products)?"),
+    ("bsd-3-clause", "redistribution", f"{BSD}{SOME} neither the names? of{SOME} endorse or promote products"),
+    ("bsd-2-clause", "redistribution", f"{BSD}{SOME} provided with the distribution this software is provided"),
+    ("bsd", "redistribution", BSD),
+    ("isc", "hereby", f"{ISC} provided that"),
+    ("0bsd", "hereby", f"{ISC} the software is provided"),
+    ("postgresql", "hereby", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and "
+                             "without a written agreement is hereby granted"),
+    ("apache-2.0", "hereby", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"),
+    ("zlib", "redistribute", "permission is granted to anyone to use this software for any purpose including commercial applications and to "
+                             "alter it and redistribute it freely"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+)
+
 
 def _gates(word: str, name: str) -> tuple[str, ...]:
     """Words of which every match of ``name`` holds one: ``word``, also with the version joined on, as in "gplv3"."""
@@ -103,7 +131,8 @@ def _gates(word: str, name: str) -> tuple[str, ...]:
 
 
 # In their order: a rule suppresses later ones whose match lies inside its own.
-RULES = tuple((label, _gates(word, name), f"(?<= ){form.format(f'(?:{name})')}(?= )", sure) for form, sure in FORMS for label, word, name in NAMES)
+RULES = (*((label, (word,), f"(?<= ){sentence}(?= )", 0.95) for label, word, sentence in TEXTS),
+         *((label, _gates(word, name), f"(?<= ){form.format(f'(?:{name})')}(?= )", sure) for form, sure in FORMS for label, word, name in NAMES))
 
 
 def phrase_places(w: Column, phrase: str) -> Column:

@@ -161,6 +161,29 @@ def test_mit_without_attribution(documents):
     assert licence_labels(documents, expected) == expected
 
 
+def test_licence_texts_without_their_name(documents):
+    grant = """Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including
+ * without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
+ * and to permit persons to whom the Software is furnished to do so"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+# 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+# 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+# in the documentation and/or other materials provided with the distribution."""
+    advertising = " 3. All advertising materials mentioning features or use of this software must display the following acknowledgement: none."
+    neither = " Neither the name of the owner nor the names of its contributors may be used to endorse or promote products derived from it."
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    expected = {
+        f"{grant}, subject to the following conditions: The above copyright notice": "mit", f"{grant}. THE SOFTWARE IS PROVIDED": "mit-0",
+        f"{bsd} THIS SOFTWARE IS PROVIDED": "bsd-2-clause", bsd + neither: "bsd-3-clause", bsd + advertising + neither: "bsd-4-clause",
+        bsd[:130]: "bsd", f"{isc}, provided that the above": "isc", f"{isc}. THE SOFTWARE IS PROVIDED": "0bsd",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Licensed under MIT": "mit", "This is under the MIT.": "mit", "Released under the terms of the MIT": "mit",
+    }
+    assert licence_labels(documents, expected) == {text: [label] for text, label in expected.items()}
+
+
 def test_sample_licences(spark):
     docs = {r.doc_id: plain_words(r.text) for r in queries.table(spark, data_dir("sf0.01"), "documents").collect()}
     phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
