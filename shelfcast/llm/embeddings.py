@@ -17,7 +17,8 @@ MIN_COSINE = 0.9
 # Independent projections. A pair at cosine 0.9 shares a cell or a probed neighbour in one
 # with probability 0.37, in at least one of twelve with 0.996; closer pairs more often.
 TABLES = 12
-# Lattice units per unit length after projection: larger means smaller cells.
+# Lattice units per unit length after projection, for vectors of 64 numbers: larger means
+# smaller cells.
 SCALE = 4.0
 BLOCK_ROWS = 1024
 
@@ -42,7 +43,12 @@ def nearest_e8(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def cell_codes(unit: np.ndarray, tables: int = TABLES, scale: float = SCALE) -> np.ndarray:
-    """Codes (rows, tables, 2) of each unit vector's own cell and of its nearest neighbour cell."""
+    """Codes (rows, tables, 2) of each unit vector's own cell and of its nearest neighbour cell.
+
+    Of a longer vector the 8 projected numbers hold a smaller part, so the scale grows with the
+    root of the length and cells hold as many vectors at every length.
+    """
+    scale *= np.sqrt(max(unit.shape[1], 8) / 64)
     rng = np.random.default_rng(8)
     mix = rng.integers(1, 1 << 62, 8, np.int64) | 1
     codes = np.empty((len(unit), tables, 2), np.int64)

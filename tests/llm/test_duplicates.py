@@ -100,15 +100,17 @@ def test_near_vectors(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
-def test_close_vectors_share_cells():
+@pytest.mark.parametrize("length", [16, 64, 384])
+def test_close_vectors_share_cells(length):
     rng = np.random.default_rng(0)
-    a = rng.normal(size=(2000, 64))
+    a = rng.normal(size=(2000, length))
     a /= np.linalg.norm(a, axis=1, keepdims=True)
     b = rng.normal(size=a.shape)
     b -= (a * b).sum(1, keepdims=True) * a
     b = 0.9 * a + np.sqrt(1 - 0.81) * b / np.linalg.norm(b, axis=1, keepdims=True)
     asking, held = cell_codes(a), cell_codes(b)[:, :, :1]
     assert (asking == held).any((1, 2)).mean() > 0.985
+    assert (asking == np.roll(held, 1, 0)).any((1, 2)).mean() < 0.15  # unrelated vectors
 
 
 PASSAGE = " ".join(f"word{i}" for i in range(55))
