@@ -8,18 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import packing
+from shelfcast.llm.alignment import align_texts, weigh_links
 from shelfcast.llm.decontaminate import find_contamination
 from shelfcast.llm.embeddings import near_vectors
 from shelfcast.llm.licences import PHRASES, scan_licences
+from shelfcast.llm.lexical_search import search_documents
 from shelfcast.llm.line_dedup import drop_repeated_lines
 from shelfcast.llm.packed_ids import read_packed, write_packed
 from shelfcast.llm.sharding import shard_by_bytes
 from shelfcast.llm.simhash import near_duplicates
+from shelfcast.llm.substring_dedup import drop_repeated_substrings
 from shelfcast.llm.toxicity import fit_toxicity, score_toxicity
 from shelfcast.llm.url_filter import judge_urls
 from shelfcast.session import new_work_dir
 
 VOCABULARY = "word_bpe_49k.json"  # drops white space, so it encodes word by word
+BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_ID = 1
 SEQUENCE_IDS = 4096
 SHARDS = 8
@@ -34,8 +38,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,3 +115,22 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = fit_toxicity(docs, table(spark, sf_dir, "labels").where(~held_out()))
     return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
                                               (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document starts earlier in the corpus, and a digest of the rest."""
+    kept = drop_repeated_substrings(table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the ids of two tokenizers fit together in every document."""
+    aligned = align_texts(table(spark, sf_dir, "documents"), vocabulary(BYTE_LEVEL), vocabulary(PIECES))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return weigh_links(aligned.withColumn("groups", digest)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that fit each benchmark item best."""
+    return search_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
