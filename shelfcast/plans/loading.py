@@ -55,7 +55,7 @@ class ExportSet:
 
         files = exports.csv_listing(export_folder.list_folder(spark, path))
         bound = files.count()
-        cells = export_folder.read_folder_cells(spark, path)
+        cells = export_folder.read_folder_cells(spark, path, bound)
         layouts = exports.file_layouts(cells).join(files.select("source_file"), "source_file", "left_semi")
         return cls(files, cells, layouts, bound, formats, threshold)
 
@@ -111,7 +111,8 @@ class ExportSet:
 def reload_all(spark: SparkSession, exp: ExportSet, wh: Warehouse, load_id: str = "reload") -> dict:
     """Empty the three tables, load every accepted export, rebuild weekly.
 
-    With no '.csv' export at all nothing is changed. Returns the load id
+    With no '.csv' export at all nothing is changed. Loads that stopped half-way are closed, as
+    their staged files go too; their exports are among those loaded here. Returns the load id
     under which the rejected files and the audit are reported.
     """
     if exp.bound == 0:
@@ -122,6 +123,7 @@ def reload_all(spark: SparkSession, exp: ExportSet, wh: Warehouse, load_id: str
         wh.write_report("rejected_files", checks.filter(F.col("status") == "rejected"), load_id)
         rejected = wh.report("rejected_files", load_id).select("source_file")
         ok_files = exp.listing.select("source_file").join(rejected, "source_file", "left_anti")
+        wh.close_loads()
         wh.replace_staging(exp.staging(ok_files), ok_files, load_id, full=True)
     finally:
         exp.unpersist()

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.sources.exports import QUOTED, parse_records
+from shelfcast.session import broadcast_if_small
+from shelfcast.sources.exports import parse_records
 
 
 def list_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -30,19 +31,23 @@ def list_folder(spark: SparkSession, path: str) -> DataFrame:
     return df.select("file_name", F.timestamp_millis("modified_ms").alias("arrived_at"), "size_bytes")
 
 
-# A line of CSV fields with the line break before it; quoted fields may hold more breaks.
-RECORD = rf"\n((?:{QUOTED}[^,\n]*+|[^,\n]*+)(?:,(?:{QUOTED}[^,\n]*+|[^,\n]*+))*+)"
-
-
-def read_folder_cells(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+def read_folder_cells(spark: SparkSession, path: str, n_files: int, glob: str = "*.csv") -> DataFrame:
     """Records of the ``glob`` files in ``path`` as ``(source_file, line_no, cells)``.
 
-    A file is read whole, so an export must fit a task's memory; its records
-    are numbered in order without a shuffle. Blank lines are skipped.
+    The CSV reader finds where records end, quoted line breaks included, and hands them over
+    one by one, so an export may be of any size. It is told to expect one field: longer records
+    then come with their text, which is split like any other and keeps all its fields. Blank
+    lines are skipped.
+
+    A file's records stay in order in one task, so they are numbered by a rising id, less the
+    first id of their file. ``n_files`` bounds the table of first ids.
     """
-    files = spark.read.option("pathGlobFilter", glob).text(path, wholetext=True)
-    text = F.regexp_replace(F.concat(F.lit("\n"), "value"), "\r\n?", "\n")
-    records = F.array_remove(F.regexp_extract_all(text, F.lit(RECORD), F.lit(1)), "")
-    return parse_records(files.select(F.col("_metadata.file_name").alias("source_file"),
-                                      F.posexplode(records).alias("line_no", "record"))
-                         .withColumn("line_no", F.col("line_no").cast("long")))
+    raw = (spark.read.schema("only string, record string").option("columnNameOfCorruptRecord", "record")
+           .option("multiLine", True).option("escape", '"').option("maxCharsPerColumn", -1)
+           .option("pathGlobFilter", glob).csv(path))
+    alone = F.concat(F.lit('"'), F.replace("only", F.lit('"'), F.lit('""')), F.lit('"'))
+    text = F.regexp_replace(F.coalesce("record", alone), "\r\n?", "\n")
+    rows = raw.select(F.col("_metadata.file_name").alias("source_file"), F.monotonically_increasing_id().alias("id"), text.alias("record"))
+    first = rows.groupBy("source_file").agg(F.min("id").alias("first"))
+    numbered = rows.join(broadcast_if_small(first, n_files), "source_file")
+    return parse_records(numbered.select("source_file", (F.col("id") - F.col("first")).alias("line_no"), "record"))

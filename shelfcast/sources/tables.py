@@ -240,14 +240,21 @@ class Warehouse:
         log = self._read("loads", LOADS_SCHEMA)
         return not log.filter((F.col("load_id") == load_id) & (F.col("state") == state)).isEmpty()
 
-    def pending_load(self, prefix: str) -> str | None:
-        """The id, beginning with ``prefix``, of a load that started and never committed, if any."""
+    def _open_loads(self) -> DataFrame:
         log = self._read("loads", LOADS_SCHEMA)
-        started = log.filter((F.col("state") == "started") & F.col("load_id").startswith(prefix)).select("load_id", "at")
-        done = log.filter(F.col("state") == "committed").select("load_id")
-        rows = started.join(done, "load_id", "left_anti").orderBy("at").limit(1).collect()
+        done = log.filter(F.col("state").isin("committed", "closed")).select("load_id")
+        return log.filter(F.col("state") == "started").select("load_id", "at").join(done, "load_id", "left_anti")
+
+    def pending_load(self, prefix: str) -> str | None:
+        """The id, beginning with ``prefix``, of a load that started and never ended, if any."""
+        rows = self._open_loads().filter(F.col("load_id").startswith(prefix)).orderBy("at").limit(1).collect()
         return rows[0]["load_id"] if rows else None
 
+    def close_loads(self) -> None:
+        """Log that no load that has stopped so far is to be taken up again."""
+        for row in self._open_loads().select("load_id").distinct().collect():
+            self.log_load(row["load_id"], "closed")
+
 
 def write_datasets(train: DataFrame, test: DataFrame, folder: str) -> None:
     """Overwrite ``<folder>/train.parquet`` and ``<folder>/test.parquet``."""

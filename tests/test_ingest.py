@@ -241,3 +241,36 @@ def test_empty_rewrite_leaves_no_old_rows(spark, exports_df, tmp_path):
     wh.log_load("stream-x-1", "started")
     assert load_new(spark, exp, wh).startswith("load-")
     assert wh.own_line_items().where("load_id = 'stream-x-1'").count() == lines.count()
+
+
+def test_records_of_a_folder_keep_their_fields_and_numbers(spark, tmp_path):
+    from shelfcast.sources.export_folder import list_folder, read_folder_cells
+    long = "x" * 200_000
+    # Made-up records with quotes out of place, line breaks inside fields and one field alone.
+    (tmp_path / "a.csv").write_text(f'h1,h2\n"a\nb, ""q""",{long},late\n\n"one, ""field"""\n5" pipe,6" c,\n')
+    (tmp_path / "b.csv").write_bytes(b'x,y\r\nx2,"y\r\n2"\r\n')
+    (tmp_path / "c.csv").write_text("")
+    (tmp_path / "inner").mkdir()
+    (tmp_path / "inner" / "d.csv").write_text("not,listed\n")
+    assert sorted((r.file_name, r.size_bytes) for r in list_folder(spark, str(tmp_path)).collect()) == [
+        (p.name, p.stat().st_size) for p in sorted(tmp_path.glob("*.csv"))]
+    for n_files in (3, 10**9):
+        rows = {(r.source_file, r.line_no): r.cells for r in read_folder_cells(spark, str(tmp_path), n_files).collect()}
+        assert rows == {("a.csv", 0): ["h1", "h2"], ("a.csv", 1): ['a\nb, "q"', long, "late"], ("a.csv", 2): ['one, "field"'],
+                        ("a.csv", 3): ['5" pipe', '6" c', None], ("b.csv", 0): ["x", "y"], ("b.csv", 1): ["x2", "y\n2"]}
+
+
+def test_new_exports_load_after_a_stopped_load_and_a_reload(spark, exports_df, tmp_path, monkeypatch):
+    records, listing = exports_df
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    old = ExportSet.read(records, listing.where("file_name <> 'b.csv'"))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ingest, "not_stored", lambda *a, **k: 1 / 0)  # stops after staging
+        with pytest.raises(ZeroDivisionError):
+            load_new(spark, old, wh)
+    assert wh.pending_load("load-")
+    reload_all(spark, old, wh)
+    assert wh.pending_load("load-") is None
+    before = wh.line_items().count()
+    load_new(spark, ExportSet.read(records, listing), wh)
+    assert wh.line_items().count() > before

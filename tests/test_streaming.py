@@ -101,3 +101,16 @@ def test_each_checkpoint_has_its_own_series(spark, tmp_path):
     first = export_stream.checkpoint_series(spark, str(tmp_path / "a"))
     assert export_stream.checkpoint_series(spark, str(tmp_path / "a")) == first
     assert export_stream.checkpoint_series(spark, str(tmp_path / "b")) != first
+
+
+def test_exports_load_in_arrival_order_however_the_listing_is_stored(spark, tmp_path):
+    from shelfcast.plans.streams import stream_invoice_exports
+    source, own = data_dir("sf0.001"), tmp_path / "tables"
+    own.mkdir()
+    for name in ("invoice_records", "invoice_lines"):
+        (own / f"{name}.parquet").symlink_to(f"{source}/{name}.parquet")
+    listing = spark.read.parquet(f"{source}/export_files.parquet")
+    middle = listing.selectExpr("percentile_approx(unix_timestamp(arrived_at), 0.5)").first()[0]
+    for later in (True, False):  # the later arrivals in the first part file
+        listing.where((F.unix_timestamp("arrived_at") > middle) == later).coalesce(1).write.mode("append").parquet(str(own / "export_files.parquet"))
+    same_rows(stream_invoice_exports(spark, str(own)).collect(), stream_invoice_exports(spark, source).collect())
