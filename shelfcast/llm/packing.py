@@ -130,29 +130,39 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, by_w
     """Encode each document and cut those longer than ``capacity``.
 
     Columns: ``doc_id``, ``piece`` (from 0), ``start`` (its document's ids before it),
-    ``length``, ``ids`` (packed, see :func:`token_ids`), and ``part`` and ``nth``: the piece
-    is number ``nth`` of its length in that part of the table.
+    ``length``, ``ids_crc32`` (of the ids as little-endian unsigned 32-bit integers), ``ids``
+    (packed, see :func:`token_ids`), and ``part`` and ``nth``: the piece is number ``nth`` of its
+    length in that part of the table.
     """
     bits = bits_for(max(vocabulary_size(tokenizer), end_id + 1))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        part, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for whole in batches:
             for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
-                rows = []
+                rows, own = [], []
                 for key, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                    ids = encode(text, tokenizer, end_id, by_word)
-                    for piece, start in enumerate(range(0, len(ids), capacity)):
-                        own = ids[start : start + capacity]
-                        rows.append((key, piece, start, len(own), pack(own, bits), part, int(seen[len(own)])))
-                        seen[len(own)] += 1
-                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), PIECE.types)], schema=PIECE)
+                    ids = encode(text, tokenizer, end_id, by_word).tobytes()
+                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                        data = ids[start : start + 4 * capacity]
+                        length = len(data) // 4
+                        rows.append((key, piece, start // 4, length, crc32(data), part, seen[length]))
+                        own.append(data)
+                        own.append(bytes(-len(data) % 32))  # eight ids are packed together
+                        seen[length] += 1
+                # All pieces are packed in one call, which costs as much as for a single one.
+                packed = pack(np.frombuffer(b"".join(own), "<u4"), bits)
+                keys, pieces, starts, lengths, crcs, parts, nths = zip(*rows)
+                ends = np.cumsum([0, *(-(-n // 8) * bits for n in lengths)]).astype(np.int32)
+                ids = pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(packed)])
+                columns = [keys, pieces, starts, lengths, crcs, ids, parts, nths]
+                yield pa.record_batch([x if x is ids else pa.array(x, t) for x, t in zip(columns, PIECE.types)], schema=PIECE)
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids binary, part int, nth long")
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, part int, nth long")
 
 
-PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
+PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
                    ("ids", pa.binary()), ("part", pa.int32()), ("nth", pa.int64())])
 
 
@@ -198,18 +208,6 @@ def token_ids(tokenizer: str, end_id: int):
     return ids_of
 
 
-def id_digest(tokenizer: str, end_id: int):
-    """A column function from packed ``ids`` and their ``length`` to the crc32 of the ids as
-    little-endian unsigned 32-bit integers."""
-    bits = bits_for(max(vocabulary_size(tokenizer), end_id + 1))
-
-    @F.pandas_udf("long")
-    def digest(ids: pd.Series, length: pd.Series) -> pd.Series:
-        return pd.Series([crc32(unpack(x, bits, n).astype("<u4").tobytes()) for x, n in zip(ids, length)], dtype="int64")
-
-    return digest
-
-
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, by_word: bool = False) -> DataFrame:
     """Pack all texts into as few sequences of at most ``capacity`` ids as the plan finds.
 
@@ -217,7 +215,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     piece of one id, the end id. Rows that repeat an id, and null ids, are packed like any
     other row. An empty table gives no rows. Only texts longer than ``capacity`` are cut.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length``, packed ``ids``, ``sequence_id``
+    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, packed ``ids``, ``sequence_id``
     and ``offset``, the piece's place there; the places of a sequence have no gaps.
     """
     return place_pieces(written(cut_pieces(docs, tokenizer, end_id, capacity, by_word), "pieces"), capacity)

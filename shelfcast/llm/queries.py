@@ -53,8 +53,7 @@ def packed_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all texts into training sequences and report each piece's place."""
     pieces = packing.pack_documents(table(spark, sf_dir, "documents"), vocabulary(), END_ID, SEQUENCE_IDS, by_word=True)
-    digest = packing.id_digest(vocabulary(), END_ID)
-    return pieces.select("doc_id", "piece", "start", "length", digest("ids", "length").alias("ids_crc32"), "sequence_id", "offset")
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
