@@ -143,7 +143,7 @@ def phrase_places(w: Column, phrase: str) -> Column:
 
 
 def _detections(line: Column, hints: Column) -> Column:
-    """All matches of the rules that ``hints`` open in ``line``: rule number, label, confidence, start and end."""
+    """All matches of the rules that ``hints`` open in ``line``: see ``FOUND``."""
     rules = F.array(*(F.struct(F.lit(i).alias("rule"), F.lit(label).alias("label"), F.array(*map(F.lit, gates)).alias("gates"),
                                F.lit(pattern).alias("pattern"), F.lit(sure).alias("sure")) for i, (label, gates, pattern, sure) in enumerate(RULES)))
     # The hints as an element of an array, so that they are found once and not for each rule.
@@ -152,15 +152,30 @@ def _detections(line: Column, hints: Column) -> Column:
 
     def places(r: Column) -> Column:
         matches = F.regexp_extract_all(line, r["pattern"], F.lit(0))
-        between = F.split(line, r["pattern"])
-        start = lambda i: F.aggregate(F.slice(between, 1, i + 1), F.lit(0), lambda n, x: n + F.length(x)) + F.aggregate(
-            F.slice(matches, 1, i), F.lit(0), lambda n, x: n + F.length(x))
-        return F.transform(matches, lambda m, i: F.struct(r["rule"].alias("rule"), r["label"].alias("label"), r["sure"].alias("sure"),
-                                                          start(i).alias("start"), (start(i) + F.length(m)).alias("end")))
+        parts = F.arrays_zip(F.slice(F.split(line, r["pattern"]), 1, F.size(matches)).alias("gap"), matches.alias("match"))
+        # One pass over the matches, which carries the end of the last one.
+        nothing = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("found"))
+        start = lambda done, x: done["at"] + F.length(x["gap"])
+        end = lambda done, x: start(done, x) + F.length(x["match"])
+        own = lambda done, x: F.struct(start(done, x).alias("start"), (-end(done, x)).alias("back"), r["rule"].alias("rule"), r["label"].alias("label"), r["sure"].alias("sure"))
+        return F.aggregate(parts, nothing, lambda done, x: F.struct(
+            end(done, x).alias("at"), F.array_append(done["found"], own(done, x)).alias("found")), lambda done: done["found"])
 
     return F.flatten(F.transform(fitting, places))
 
 
+# A match: start and negative end, so that of matches in order each comes after those around it.
+FOUND = "array<struct<start:int,back:int,rule:int,label:string,sure:double>>"
+
+
+def _outermost(found: Column) -> Column:
+    """Matches that lie in no other; of equal ones that of the first rule."""
+    nothing = F.struct(F.lit(1).alias("back"), F.array().cast(FOUND).alias("kept"))
+    return F.aggregate(F.array_sort(found), nothing, lambda done, x: F.struct(
+        F.least(done["back"], x["back"]).alias("back"),
+        F.when(x["back"] < done["back"], F.array_append(done["kept"], x)).otherwise(done["kept"]).alias("kept")), lambda done: done["kept"])
+
+
 def scan_licences(docs: DataFrame) -> DataFrame:
     """Find licence notices in every text.
 
@@ -180,15 +195,13 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     spotted = {gate: seen(F.coalesce("text", F.lit("")), F.col("line")) for gate, seen in SPOTTED.items()}
     # One pass over the words finds texts without any hint; most texts end here.
     hinted = text.withColumn("hinted", reduce(Column.__or__, spotted.values(), F.arrays_overlap("w", hints)))
-    none = F.array().cast("array<struct<rule:int,label:string,sure:double,start:int,end:int>>")
+    none = F.array().cast(FOUND)
     found = hinted.select("doc_id", F.size("w").cast("long").alias("n_words"),
                           F.struct(*(F.when(F.col("hinted"), phrase_places(F.col("w"), p)).otherwise(F.array().cast("array<int>")).alias(label)
                                      for p, label in PHRASES.items())).alias("places"),
                           F.when(F.col("hinted"), _detections(F.col("line"), F.concat(
                               F.array_intersect("w", hints), *(F.when(seen, F.array(F.lit(gate))).otherwise(F.array().cast("array<string>")) for gate, seen in spotted.items())))).otherwise(none).alias("all"))
-    inside = lambda a, b: (a["rule"] != b["rule"]) & (a["start"] >= b["start"]) & (a["end"] <= b["end"]) & (
-        (b["rule"] < a["rule"]) | (b["end"] - b["start"] > a["end"] - a["start"]))
-    kept = found.withColumn("notices", F.filter("all", lambda a: ~F.exists("all", lambda b: inside(a, b))))
+    kept = found.withColumn("notices", F.when(F.size("all") > 0, _outermost(F.col("all"))).otherwise(F.col("all")))
     sure = F.coalesce(F.array_max(F.transform("notices", lambda x: x["sure"])), F.lit(0.0))
     return kept.select("doc_id", "n_words", "places", F.transform("notices", lambda x: F.struct(
-        x["label"].alias("label"), x["sure"].alias("confidence"), x["start"].alias("start"), x["end"].alias("end"))).alias("notices"), sure.alias("score"))
+        x["label"].alias("label"), x["sure"].alias("confidence"), x["start"].alias("start"), (-x["back"]).alias("end"))).alias("notices"), sure.alias("score"))

@@ -244,3 +244,12 @@ def test_stages_take_odd_tables(spark, documents, stage):
     got = run(spark, odd, data_dir("sf0.001"))
     assert got.count() > 0 and (stage == 4 or got.columns == odd.columns)
     assert run(spark, odd.limit(0), data_dir("sf0.001")).count() == 0
+
+
+def test_thousands_of_licence_notices_in_one_text(documents):
+    """Each line has two notices, one of which holds others; their places are those in the plain text."""
+    line = "Lesser General Public License, MIT License\n"
+    row = scan_licences(documents([(1, line * 5000)])).first()
+    assert len(row["notices"]) == 10_000 and {n["label"] for n in row["notices"]} == {"lgpl", "mit"}
+    plain = " " + "lesser general public license mit license " * 5000
+    assert {(n["label"], plain[n["start"] : n["end"]]) for n in row["notices"]} == {("lgpl", "lesser general public license"), ("mit", "mit license")}
