@@ -167,6 +167,58 @@ def intermittent_demand(weekly: DataFrame) -> DataFrame:
                       gap.cast("long").alias("longest_gap"))
 
 
+def promo_uplift(weekly: DataFrame, level_weeks: int = 4) -> DataFrame:
+    """Per product: how far demand in promotion weeks rises above its usual level.
+
+    The usual level is the mean of the ``level_weeks`` latest earlier rows without a promotion,
+    so a long promotion is measured against the time before it. Promotion weeks with fewer
+    such rows are left out, and so are products without any other.
+    """
+    units, promo = F.col("units_week").cast("double"), F.col("promo_flag_week") == 1
+    usual = Window.partitionBy("sku_id", "promo").orderBy("week_start").rowsBetween(1 - level_weeks, 0)
+    earlier = _series().rowsBetween(Window.unboundedPreceding, -1)
+    # Dealt by product first, which serves both windows and the totals.
+    rows = weekly.select("sku_id", "week_start", units.alias("units"), promo.alias("promo")).repartition("sku_id")
+    level = F.when(~F.col("promo") & (F.count("units").over(usual) == level_weeks), F.avg("units").over(usual))
+    rows = rows.withColumn("level", level).withColumn("usual", F.last("level", ignorenulls=True).over(earlier))
+    per = rows.where("promo and usual is not null").groupBy("sku_id").agg(
+        F.count("*").alias("n_promo_weeks"), F.avg("units").alias("promo_units"), F.avg("usual").alias("usual_units"))
+    return per.withColumn("uplift", F.when(F.col("usual_units") > 0, F.col("promo_units") / F.col("usual_units") - 1))
+
+
+def intermittent_forecast(weekly: DataFrame, smoothing: float = 0.1) -> DataFrame:
+    """Forecast the coming week of products that sell irregularly, and its past error beside the naive rule's.
+
+    How much a week with demand sells and how many weeks lie between such weeks are smoothed
+    apart (Croston's method); the forecast is their ratio. A week without a row counts as zero
+    units. Such weeks are added up and never made into rows. Both errors are over all weeks after
+    the first with demand. One product's weeks are folded in order: at most one per week of its history.
+    """
+    week = F.floor(F.datediff("week_start", F.lit("1970-01-05").cast("date")) / 7).cast("double")
+    series = weekly.groupBy("sku_id").agg(F.sort_array(F.collect_list(F.struct(week.alias("week"), F.col("units_week").cast("double").alias("units")))).alias("weeks"))
+    fields = ["size", "interval", "sold", "week", "units", "n", "error", "naive"]
+    state = lambda *values: F.struct(*(v.cast("double").alias(name) for name, v in zip(fields, values)))
+
+    def step(s, x):
+        begun, sells = s["size"].isNotNull(), x["units"] > 0
+        gap, forecast = x["week"] - s["week"] - 1, s["size"] / s["interval"]
+        smooth = lambda old, new: old + smoothing * (new - old)
+        jump = F.when(gap > 0, F.abs(s["units"]) + F.abs(x["units"])).otherwise(F.abs(x["units"] - s["units"]))
+        return state(
+            F.when(sells & begun, smooth(s["size"], x["units"])).when(sells, x["units"]).otherwise(s["size"]),
+            F.when(sells & begun, smooth(s["interval"], x["week"] - s["sold"])).when(sells, x["week"] - s["sold"]).otherwise(s["interval"]),
+            F.when(sells, x["week"]).otherwise(s["sold"]), x["week"], x["units"],
+            s["n"] + F.when(begun, gap + 1).otherwise(0),
+            s["error"] + F.when(begun, gap * forecast + F.abs(x["units"] - forecast)).otherwise(0),
+            s["naive"] + F.when(begun, jump).otherwise(0))
+
+    nothing, zero, before = F.lit(None), F.lit(0.0), F.element_at("weeks", 1)["week"] - 1
+    done = series.select("sku_id", F.aggregate("weeks", state(nothing, nothing, before, before, zero, zero, zero, zero), step).alias("s"))
+    mean = lambda total: F.when(F.col("s.n") > 0, F.col(total) / F.col("s.n"))
+    return done.select("sku_id", F.coalesce(F.col("s.size") / F.col("s.interval"), F.lit(0.0)).alias("forecast"),
+                       mean("s.error").alias("mae"), mean("s.naive").alias("naive_mae"))
+
+
 def staged_datasets(weekly: DataFrame, min_weeks: int = MIN_WEEKS,
                     test_weeks: int = TEST_WEEKS) -> DataFrame:
     """Every weekly row with its stage flags, for profiles (one window pass).

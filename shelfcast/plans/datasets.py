@@ -108,6 +108,16 @@ def intermittent_demand(spark: SparkSession, folder: str) -> DataFrame:
     return fx.intermittent_demand(_weekly(spark, folder))
 
 
+def promo_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each product sells above its usual level in promotion weeks, to plan stock for the next."""
+    return fx.promo_uplift(_weekly(spark, folder))
+
+
+def intermittent_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The coming week of every product from how much and how often it sells."""
+    return fx.intermittent_forecast(_weekly(spark, folder))
+
+
 def read_datasets(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     return tables.with_split(t.train_rows, t.test_rows)

@@ -435,6 +435,34 @@ SELECT sku_id, count(*) AS n_weeks, count(*) FILTER (units > 0) AS n_demand_week
 FROM filled JOIN longest USING (sku_id) GROUP BY sku_id
 """
 
+PROMO_UPLIFT = """
+WITH promos AS (
+  SELECT p.sku_id, p.units_week::DOUBLE AS units,
+         (SELECT list(b.units_week::DOUBLE ORDER BY b.week_start DESC)[1:4] FROM sku_weeks b
+          WHERE b.sku_id = p.sku_id AND b.week_start < p.week_start AND b.promo_flag_week = 0) AS before
+  FROM sku_weeks p WHERE promo_flag_week = 1),
+per AS (SELECT sku_id, count(*) AS n_promo_weeks, avg(units) AS promo_units, avg(list_avg(before)) AS usual_units
+        FROM promos WHERE len(before) = 4 GROUP BY sku_id)
+SELECT *, CASE WHEN usual_units > 0 THEN promo_units / usual_units - 1 END AS uplift FROM per
+"""
+
+INTERMITTENT_FORECAST = """
+WITH RECURSIVE spans AS (SELECT sku_id, min(week_start) AS lo, max(week_start) AS hi FROM sku_weeks GROUP BY sku_id),
+weeks AS (SELECT sku_id, unnest(generate_series(lo, hi, INTERVAL 7 DAY))::DATE AS week_start FROM spans),
+filled AS (SELECT w.sku_id, row_number() OVER (PARTITION BY w.sku_id ORDER BY week_start) AS i, coalesce(s.units_week, 0)::DOUBLE AS u
+           FROM weeks w LEFT JOIN sku_weeks s USING (sku_id, week_start)),
+steps AS (
+  SELECT sku_id, 0::BIGINT AS i, 0::DOUBLE AS u, NULL::DOUBLE AS size, NULL::DOUBLE AS gap, 0::BIGINT AS sold, NULL::DOUBLE AS error, NULL::DOUBLE AS naive FROM spans
+  UNION ALL
+  SELECT f.sku_id, f.i, f.u,
+         CASE WHEN f.u <= 0 THEN s.size WHEN s.size IS NULL THEN f.u ELSE s.size + 0.1 * (f.u - s.size) END,
+         CASE WHEN f.u <= 0 THEN s.gap WHEN s.size IS NULL THEN f.i ELSE s.gap + 0.1 * (f.i - s.sold - s.gap) END,
+         CASE WHEN f.u > 0 THEN f.i ELSE s.sold END,
+         abs(f.u - s.size / s.gap), CASE WHEN s.size IS NOT NULL THEN abs(f.u - s.u) END
+  FROM steps s JOIN filled f ON f.sku_id = s.sku_id AND f.i = s.i + 1)
+SELECT sku_id, coalesce(arg_max(size / gap, i), 0) AS forecast, avg(error) AS mae, avg(naive) AS naive_mae FROM steps GROUP BY sku_id
+"""
+
 WEEKLY_REORDER_RUN = "WITH inserted AS (" + LOAD_NEW_EXPORTS + """),
 all_lines AS (SELECT invoice_date, sku_id, units, net_unit_price, discount_pct, promo_flag FROM invoice_lines UNION ALL
               SELECT invoice_date, sku_id, units, net_unit_price, discount_pct, promo_flag FROM inserted),
