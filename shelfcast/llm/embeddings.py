@@ -113,12 +113,14 @@ def _links(table: int, members: list[dict], kind: str, min_cosine: float) -> Ite
     a, b = np.nonzero(unit[asks] @ unit[held].T >= min_cosine)
     a, b = asks[a], held[b]
     a, b = a[ids[a] != ids[b]], b[ids[a] != ids[b]]
-    # Each link counts in the first table that finds it.
+    # Each link counts at both ends, in the first table where one end finds the other.
     new = np.ones(len(a), bool)
     for t in range(table):
-        new &= (codes[b, t, 0] != codes[a, t, 0]) & (codes[b, t, 0] != codes[a, t, 1])
+        new &= (codes[b, t, 0] != codes[a, t, 0]) & (codes[b, t, 0] != codes[a, t, 1]) & (codes[a, t, 0] != codes[b, t, 1])
     a, b = a[new], b[new]
-    found = np.bincount(a, weights[b], len(ids)).astype(np.int64)
+    home = codes[a, table, 0]
+    alone = (codes[b, table, 0] != home) & (codes[b, table, 1] != home)  # then b doesn't find a here
+    found = np.bincount(a, weights[b], len(ids)) + np.bincount(b[alone], weights[a[alone]], len(ids))
     least = ids.copy()
     while len(a):
         before = least.copy()
@@ -127,7 +129,7 @@ def _links(table: int, members: list[dict], kind: str, min_cosine: float) -> Ite
         if (least == before).all():
             break
     for i in np.unique(np.concatenate([a, b])).tolist():
-        yield int(ids[i]), int(found[i]), int(least[i])
+        yield int(ids[i]), round(found[i]), int(least[i])
 
 
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:

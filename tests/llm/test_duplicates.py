@@ -183,3 +183,16 @@ def test_repeated_lines_against_every_run(documents):
     got = drop_repeated_lines(documents([(n, "\n".join(x)) for n, x in enumerate(texts)]))
     assert {r.doc_id: (r.text, r.removed_lines) for r in got.collect()} == expected
     assert sum(n > 0 for _, n in expected.values()) > 30
+
+
+def test_links_count_at_both_ends(spark):
+    """Pairs at a cosine of just over 0.9 and nothing else: either both ends have the link or none."""
+    rng = np.random.default_rng(11)
+    a, b = rng.normal(size=(2, 3000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.9001 * a + np.sqrt(1 - 0.9001**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    rows = [(i, x.tolist()) for i, x in enumerate(np.stack([a, b], 1).reshape(-1, 64))]
+    links = {r.vec_id: r.n_links for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert all(links[i] == links[i + 1] for i in range(0, 6000, 2))
+    assert sum(links.values()) > 0.98 * 6000
