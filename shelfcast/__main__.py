@@ -3,6 +3,8 @@
 Commands:
     reload    --exports DIR --warehouse DIR      empty the tables, load every export, rebuild weekly
     load-new  --exports DIR --warehouse DIR      add new exports on top of the stored lines (resumable)
+    load-one  --exports DIR --warehouse DIR --file NAME   load one export onto the stored lines
+    weekly    --warehouse DIR                    rebuild the weekly table from the stored lines
     datasets  --warehouse DIR --out DIR          build and write train / test from the weekly table
     baseline  --datasets DIR                     naive forecast: MAE, RMSE, ten worst products
     train     --datasets DIR --model DIR         boosted trees with early stopping, evaluate, save
