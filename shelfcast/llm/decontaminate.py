@@ -7,13 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.storage import written
 from shelfcast.llm.text import words
 from shelfcast.session import broadcast_if_small
 
 WINDOW = 10
-# Distinct benchmark windows up to which their table is broadcast (a few hundred bytes
-# each); beyond it Spark shuffles both sides.
-BROADCAST_WINDOWS = 400_000
+# Rows and list entries up to which a table is broadcast (under a hundred bytes each); beyond
+# it Spark shuffles both sides.
+BROADCAST_ENTRIES = 400_000
 
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -31,15 +32,12 @@ def _tile(n: int) -> int:
     return (n + 1) // 2
 
 
-ENTRIES = "array<struct<size:int,tile:int,hash:bigint>>"
-
-
 def _tiles(w: Column, size: int) -> Column:
-    """Each whole tile of ``size`` words, laid end to end from the first word, by its hash."""
+    """Each whole tile of ``size`` words, laid end to end from the first word: where it starts, and its hash."""
     whole = F.floor(F.size(w) / size).cast("int")
     tile = F.transform(F.sequence(F.lit(0), whole - 1), lambda i: F.struct(
-        F.lit(size).alias("size"), i.alias("tile"), F.xxhash64(F.slice(w, i * size + 1, size)).alias("hash")))
-    return F.when(whole > 0, tile).otherwise(F.array().cast(ENTRIES))
+        F.lit(size).alias("size"), (i * size).alias("at"), F.xxhash64(F.slice(w, i * size + 1, size)).alias("hash")))
+    return F.when(whole > 0, tile).otherwise(F.array().cast("array<struct<size:int,at:int,hash:bigint>>"))
 
 
 def _known_tiles(runs: DataFrame, n: int) -> DataFrame:
@@ -50,50 +48,75 @@ def _known_tiles(runs: DataFrame, n: int) -> DataFrame:
         F.lit(size).alias("known_size"), F.lit(n).alias("n"), F.explode(hashes).alias("known_hash")).distinct()
 
 
+def matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
+    """The texts that repeat ``window`` consecutive words of a benchmark item.
+
+    A document is cut into tiles of half a window, so every match, wherever it starts,
+    holds a whole tile. Tile hashes are looked up in the benchmark's; that moves ids, places
+    and hashes only. Texts with a hit are then read again, and full windows compared, word by
+    word, around their hits.
+
+    Returns ``match_id`` and ``match_hash`` (the document's id and its text's hash),
+    ``items`` (ids of matched items as text, sorted) and ``spans`` (start and length of each
+    match, in words from 0). Rows equal in id and text give one row. Tables of the benchmark and
+    of hits are broadcast up to ``broadcast_entries`` rows and list entries.
+    """
+    runs = written(benchmark_windows(benchmark, window), "benchmark-windows")
+    lengths = sorted(r["n"] for r in runs.select(F.size("run").alias("n")).distinct().collect()) or [window]
+
+    def small(df: DataFrame, lists: str, each: int = 1) -> DataFrame:
+        entries = df.agg(F.coalesce(F.sum(F.size(lists) + each), F.lit(0))).first()[0]
+        return broadcast_if_small(df, entries, broadcast_entries)
+
+    known = written(reduce(DataFrame.unionByName, [_known_tiles(runs, n) for n in lengths]), "benchmark-tiles")
+    w = words(F.col("text"))
+    tiles = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(
+        F.concat(*(_tiles(w, size) for size in sorted({_tile(n) for n in lengths})))).alias("t"))
+    met = tiles.join(broadcast_if_small(known, known.count(), broadcast_entries),
+                     (F.col("t.hash") == F.col("known_hash")) & (F.col("t.size") == F.col("known_size")))
+    hits = written(met.groupBy(F.col("doc_id").alias("match_id"), F.col("text_hash").alias("match_hash")).agg(
+        F.collect_set(F.struct("n", "t.at", "t.size")).alias("near")), "benchmark-hits")
+
+    own = docs.select("doc_id", "text").join(small(hits, "near"), _same_text("doc_id", "text"))
+    around = own.select("match_id", "match_hash", w.alias("w"), F.explode("near").alias("near"))
+    # Starts (from 0) of the runs of n words that hold the tile and lie in the document.
+    n, at = F.col("near.n"), F.col("near.at")
+    first, last = F.greatest(at + F.col("near.size") - n, F.lit(0)), F.least(at, F.size("w") - n)
+    run = F.when(last >= first, F.transform(F.sequence(first, F.greatest(first, last)), lambda s: F.struct(
+        s.alias("start"), F.slice("w", s + 1, n).alias("run"))))
+    hit = around.select("match_id", "match_hash", F.explode(run).alias("own")).join(
+        small(runs, "items", window), F.col("own.run") == F.col("run"))
+    return hit.groupBy("match_id", "match_hash").agg(
+        F.array_sort(F.collect_set(F.struct(F.col("own.start").alias("start"), F.size("own.run").alias("length")))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+
+
+def _same_text(doc_id: str, text: str) -> Column:
+    """Whether a row of :func:`matches` belongs to a document; rows without an id are known by their text."""
+    return F.col(doc_id).eqNullSafe(F.col("match_id")) & (F.xxhash64(text) == F.col("match_hash"))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Where documents repeat ``window`` consecutive words of a benchmark item.
+    """How much of each document repeats ``window`` consecutive words of a benchmark item.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case. An
     item of fewer words matches as a whole.
 
-    A document is cut into tiles of half a window, so every match, wherever it starts,
-    holds a whole tile. Tile hashes are looked up in the benchmark's; only around a hit are
-    full windows compared, word by word.
-
-    Uses ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``,
-    ``n_words``, ``n_hit`` (words inside any match), ``items`` (ids of matched items as
-    text, sorted) and ``spans`` (start and length of each match, in words from 0). Rows
-    equal in id and text give one row; null and empty texts have no words and no match.
-    An empty benchmark matches nothing.
+    Uses ``doc_id`` and ``text``; other columns are ignored. Returns a row for each row:
+    ``doc_id``, ``n_words``, ``n_hit`` (words inside any match), ``items`` (ids of matched
+    items as text, sorted) and ``spans`` (start and length of each match, in words from 0).
+    Null and empty texts have no words and no match. An empty benchmark matches nothing.
     """
-    runs = benchmark_windows(benchmark, window).cache()
-    lengths = sorted({r["n"] for r in runs.select(F.size("run").alias("n")).distinct().collect()})
-    n_runs = runs.count()
-    sizes = sorted({_tile(n) for n in lengths})
-    text = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("w"))
-
-    # A first entry that matches nothing keeps a row for every document.
-    keeper = F.array(F.struct(F.lit(0), F.lit(0), F.lit(None))).cast(ENTRIES)
-    tiles = text.select("doc_id", "text_hash", "w", F.explode(F.concat(keeper, *(_tiles(F.col("w"), s) for s in sizes))).alias("t"))
-    known = reduce(DataFrame.unionByName, [_known_tiles(runs, n) for n in lengths or [window]])
-    small = lambda df, rows: broadcast_if_small(df, rows, BROADCAST_WINDOWS)
-    met = tiles.join(small(known, n_runs * _tile(window)), (F.col("t.hash") == F.col("known_hash")) & (
-        F.col("t.size") == F.col("known_size")), "left").where("known_hash is not null or t.size = 0")
-
-    # Starts (from 0) of the runs of n words that hold the tile and lie in the document.
-    at = F.col("t.tile") * F.col("t.size")
-    first = F.greatest(at + F.col("t.size") - F.col("n"), F.lit(0))
-    last = F.least(at, F.size("w") - F.col("n"))
-    near = met.select("doc_id", "text_hash", F.size("w").alias("n_words"), "n", F.when(last >= first, F.transform(
-        F.sequence(first, F.greatest(first, last)), lambda s: F.struct(s.alias("start"), F.slice("w", s + 1, F.col("n")).alias("run")))).alias("runs"))
-    around = near.select("doc_id", "text_hash", "n_words", F.explode_outer("runs").alias("own"))
-    hit = around.join(small(runs, n_runs), F.col("own.run") == F.col("run"), "left")
-    span = F.when(F.col("items").isNotNull(), F.struct(F.col("own.start").alias("start"), F.size("own.run").alias("length")))
-    found = hit.groupBy("doc_id", "text_hash").agg(
-        F.first("n_words").alias("n_words"), F.array_sort(F.collect_set(span)).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))))
-    return found.select("doc_id", "text_hash", F.col("n_words").cast("long"), F.size(covered).cast("long").alias("n_hit"), "items", "spans")
+    found = matches(docs, benchmark, window).withColumn("n_hit", F.size(covered).cast("long"))
+    # The counts are taken before the join, so that it moves no texts.
+    counted = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    same = F.col("doc_id").eqNullSafe(F.col("match_id")) & (F.col("text_hash") == F.col("match_hash"))
+    none = lambda kind: F.array().cast(kind)
+    return counted.join(found, same, "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("items", none("array<string>")).alias("items"),
+        F.coalesce("spans", none("array<struct<start:int,length:int>>")).alias("spans"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -101,10 +124,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
     A row with a null ``doc_id`` is judged by its text like any other.
     """
-    bad = find_contamination(docs, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias("bad_id"), "text_hash")
-    own = docs.alias("own")
-    same = F.col("own.doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("own.text") == F.col("text_hash"))
-    return own.join(bad, same, "left_anti")
+    bad = matches(docs, benchmark, window).select("match_id", "match_hash")
+    return docs.alias("own").join(bad, _same_text("own.doc_id", "own.text"), "left_anti")
 
 
 def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -113,9 +134,8 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
     A text with matches returns as its other words, between single spaces and in lower
     case; all others stay as they are.
     """
-    bad = find_contamination(docs, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias("bad_id"), "text_hash", "spans")
-    own = docs.alias("own")
-    same = F.col("own.doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("own.text") == F.col("text_hash"))
-    left = F.filter(words(F.col("own.text")), lambda w, i: ~F.exists("spans", lambda s: (i >= s["start"]) & (i < s["start"] + s["length"])))
-    cut = F.when(F.col("spans").isNull(), F.col("own.text")).otherwise(F.array_join(left, " "))
-    return own.join(bad, same, "left").select(*(cut.alias(c) if c == "text" else F.col(f"own.`{c}`") for c in docs.columns))
+    bad = matches(docs, benchmark, window).select("match_id", "match_hash", F.col("spans").alias("match_spans"))
+    left = F.filter(words(F.col("own.text")), lambda w, i: ~F.exists("match_spans", lambda s: (i >= s["start"]) & (i < s["start"] + s["length"])))
+    cut = F.when(F.col("match_spans").isNull(), F.col("own.text")).otherwise(F.array_join(left, " "))
+    return docs.alias("own").join(bad, _same_text("own.doc_id", "own.text"), "left").select(
+        *(cut.alias(c) if c == "text" else F.col(f"own.`{c}`") for c in docs.columns))

@@ -18,6 +18,8 @@ ID_BITS = 24
 PROBES = 32
 # A shard's boundary may miss its aim by this share of a shard, one within a shard by more.
 TOLERANCE, LOOSE = 0.0005, 0.1
+# Bytes of text that one task sorts, and tasks that a shard has at least.
+PART_BYTES, MIN_PARTS = 256 << 20, 4
 ROW_BITS = 33  # of monotonically_increasing_id, for the row in its partition
 
 
@@ -77,15 +79,15 @@ def find_boundaries(keys: DataFrame, aims: np.ndarray, slack: np.ndarray) -> tup
     return best.astype(np.int64), rows
 
 
-def shard_by_bytes(docs: DataFrame, shards: int, tasks_per_shard: int = 4) -> DataFrame:
+def shard_by_bytes(docs: DataFrame, shards: int, part_bytes: int = PART_BYTES) -> DataFrame:
     """Deal ``docs`` into ``shards`` of nearly equal bytes, in an order that mixes sources.
 
     The order is that of a hash of the text and then of the id: random, but the same in
     every run, with equal texts side by side. They share a shard unless that would upset
     its size. A row counts its text's UTF-8 bytes and one more; a null text counts one.
 
-    Boundaries are found by counting, so one exchange brings every row to its place, in
-    ``tasks_per_shard`` parts of a shard. Rows return with all their columns, and ``size``,
+    Boundaries are found by counting, so one exchange brings every row to its place. Each shard
+    comes in parts of about ``part_bytes`` at most, so a task's work does not grow with the table. Rows return with all their columns, and ``size``,
     ``shard`` (from 0) and ``slot`` (place in the shard, from 0, without gaps) in place of
     any columns of those names. Nulls and repeated rows are dealt like all others; an empty
     table gives no rows.
@@ -95,6 +97,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, tasks_per_shard: int = 4) -> Da
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
     keys = written(docs.select(key.alias("key"), size.alias("size")), "shard-keys")
     total = keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    tasks_per_shard = max(MIN_PARTS, -(-total // (shards * part_bytes)))
     parts = shards * tasks_per_shard
     aims = np.array([total * i // parts for i in range(1, parts)], np.int64)
     share = np.where(np.arange(1, parts) % tasks_per_shard == 0, TOLERANCE, LOOSE / tasks_per_shard)
@@ -103,15 +106,15 @@ def shard_by_bytes(docs: DataFrame, shards: int, tasks_per_shard: int = 4) -> Da
     before = np.concatenate([[0], np.maximum.accumulate(rows)])
     before -= before[np.arange(parts) // tasks_per_shard * tasks_per_shard]
 
-    @F.pandas_udf("int")
-    def part_of(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(order, keys.to_numpy(), "right").astype("int32"))
+    @F.pandas_udf("part int, first_slot long")
+    def place(keys: pd.Series) -> pd.DataFrame:
+        part = np.searchsorted(order, keys.to_numpy(), "right")
+        return pd.DataFrame({"part": part.astype("int32"), "first_slot": before[part]})
 
     own = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("size", "shard", "slot")]
     moved = (docs.select(F.struct("*").alias("row"), key.alias("key"), size.alias("bytes"))
-             .withColumn("part", part_of("key")).repartitionById(parts, F.col("part"))
+             .withColumn("place", place("key")).select("row", "key", "bytes", "place.*").repartitionById(parts, F.col("part"))
              .sortWithinPartitions("key", "row.doc_id", F.xxhash64("row.text")))
     nth = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_BITS) - 1))
-    starts = F.array(*map(F.lit, before.tolist()))
     return moved.select(*own, F.col("bytes").alias("size"), F.floor(F.col("part") / tasks_per_shard).cast("int").alias("shard"),
-                        (nth + F.get(starts, F.col("part"))).cast("long").alias("slot"))
+                        (nth + F.col("first_slot")).cast("long").alias("slot"))

@@ -7,10 +7,11 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfcast.llm import queries
-from shelfcast.llm.decontaminate import cut_contaminated, drop_contaminated, find_contamination
+from shelfcast.llm.decontaminate import cut_contaminated, drop_contaminated, find_contamination, matches
 from shelfcast.llm.licences import scan_licences
 from shelfcast.llm.sharding import shard_by_bytes
 from shelfcast.llm.toxicity import Lexicon, fit_toxicity, score_toxicity
@@ -63,6 +64,17 @@ def test_contamination(spark, documents):
     assert find_contamination(documents([]), benchmark).count() == 0
 
 
+def test_matches_are_the_same_when_shuffled(spark, documents):
+    rng = random.Random(8)
+    passage = " ".join(f"w{i}" for i in range(40))
+    rows = [(i, " ".join(rng.choice(passage.split()) for _ in range(30))) for i in range(40)]
+    rows += [(i, f"before {' '.join(passage.split()[i % 25 :][:15])} after") for i in range(40, 90)] + [(40, rows[0][1]), (None, passage), (None, passage)]
+    benchmark = spark.createDataFrame([(1, passage), (2, "w3 w4 w5"), (3, passage)], "item_id long, text string")
+    found = [sorted(map(str, matches(documents(rows), benchmark, broadcast_entries=n).collect())) for n in (0, 10**6)]
+    assert found[0] == found[1] and len(found[0]) >= 51
+    assert find_contamination(documents(rows), benchmark).count() == len(rows)
+
+
 def test_sample_contamination(spark):
     items = [tuple(r) for r in queries.table(spark, data_dir("sf0.001"), "benchmark").select("item_id", "text").collect()]
     docs = {r.doc_id: r.text for r in queries.table(spark, data_dir("sf0.001"), "documents").collect()}
@@ -216,6 +228,18 @@ def test_shards(documents, texts):
         assert max(size.values()) - min(size.values()) <= 2 * max(r["size"] for r in got) + sum(size.values()) // 2000
 
 
+def test_parts_of_a_shard_have_a_bounded_size(documents):
+    rng = random.Random(9)
+    rows = [(i, "x" * rng.randrange(100)) for i in range(4000)]
+    dealt = shard_by_bytes(documents(rows), 2, part_bytes=5000).withColumn("part", F.spark_partition_id()).collect()
+    parts, slots = defaultdict(int), defaultdict(list)
+    for r in dealt:
+        parts[r.part] += r["size"]
+        slots[r.shard].append(r.slot)
+    assert len(parts) > 38 and max(parts.values()) < 6000
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and len(dealt) == len(rows)
+
+
 def test_equal_texts_share_a_shard(documents):
     got = shard_by_bytes(documents([(i, f"text number {i % 900}") for i in range(3600)]), 4).collect()
     shards = defaultdict(set)
