@@ -69,16 +69,17 @@ def matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, broadca
         return broadcast_if_small(df, entries, broadcast_entries)
 
     known = written(reduce(DataFrame.unionByName, [_known_tiles(runs, n) for n in lengths]), "benchmark-tiles")
-    w = words(F.col("text"))
-    tiles = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(
-        F.concat(*(_tiles(w, size) for size in sorted({_tile(n) for n in lengths})))).alias("t"))
+    # A column of its own: inside the tiles' expressions a text would be cut into words for every tile.
+    text = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("w"))
+    tiles = text.select("doc_id", "text_hash", F.explode(
+        F.concat(*(_tiles(F.col("w"), size) for size in sorted({_tile(n) for n in lengths})))).alias("t"))
     met = tiles.join(broadcast_if_small(known, known.count(), broadcast_entries),
                      (F.col("t.hash") == F.col("known_hash")) & (F.col("t.size") == F.col("known_size")))
     hits = written(met.groupBy(F.col("doc_id").alias("match_id"), F.col("text_hash").alias("match_hash")).agg(
         F.collect_set(F.struct("n", "t.at", "t.size")).alias("near")), "benchmark-hits")
 
     own = docs.select("doc_id", "text").join(small(hits, "near"), _same_text("doc_id", "text"))
-    around = own.select("match_id", "match_hash", w.alias("w"), F.explode("near").alias("near"))
+    around = own.select("match_id", "match_hash", words(F.col("text")).alias("w"), "near").select("match_id", "match_hash", "w", F.explode("near").alias("near"))
     # Starts (from 0) of the runs of n words that hold the tile and lie in the document.
     n, at = F.col("near.n"), F.col("near.at")
     first, last = F.greatest(at + F.col("near.size") - n, F.lit(0)), F.least(at, F.size("w") - n)
