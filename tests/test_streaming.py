@@ -46,6 +46,15 @@ def test_weekly_stream_in_batches_with_restart(spark, tmp_path):
     same_rows(read_weekly(spark, table).collect(), weekly_demand(df).collect())
 
 
+def test_weekly_stream_writes_few_files(spark, tmp_path):
+    lines = [_line(i, date(2024, 1, 1) + timedelta(days=i % 70), f"s{i % 30}", "1", "1.5", 0) for i in range(600)]
+    spark.createDataFrame(lines, LINE_ITEMS).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    stream = spark.readStream.schema(LINE_ITEMS).parquet(str(tmp_path / "landing"))
+    start_weekly_stream(stream, str(tmp_path / "weekly"), str(tmp_path / "ckpt")).awaitTermination()
+    # At most one file for each of the ten weeks and one more for each border between two tasks.
+    assert len(list((tmp_path / "weekly").glob("week_start=*/*.parquet"))) < 10 + 8
+
+
 def test_export_stream_arrival_order_decides(spark, tmp_path):
     # Made-up exports: z.csv arrives first, so its copy of (1001, 007) wins.
     files = {
