@@ -98,11 +98,14 @@ def replace_staging_file(spark: SparkSession, folder: str) -> DataFrame:
     """Stage every accepted export twice into one warehouse; rows stay single."""
     exp = _exports(spark, folder)
     wh = Warehouse(spark, new_work_dir(spark, "replace_staging_file"))
-    checks = exp.validation()
-    ok = exp.listing.join(checks.filter(F.col("status") == "accepted").select("source_file"),
-                          "source_file", "left_semi")
-    for load_id in ("stage-1", "stage-2"):
-        wh.replace_staging(exp.staging(ok), ok, load_id)
+    exp.persist()  # the checks and both loads read the same parsed records
+    try:
+        ok = exp.validation().filter(F.col("status") == "accepted").select("source_file").persist()
+        for load_id in ("stage-1", "stage-2"):
+            wh.replace_staging(exp.staging(ok), ok, load_id)
+        ok.unpersist()
+    finally:
+        exp.unpersist()
     return wh.staging()
 
 

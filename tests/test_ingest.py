@@ -13,7 +13,7 @@ from shelfcast.operators import ingest
 from shelfcast.plans.loading import ExportSet, load_new, reload_all
 from shelfcast.sources import exports
 from shelfcast.sources.tables import Warehouse
-from tests.conftest import same_rows
+from tests.conftest import data_dir, same_rows
 
 FULL = ["RecType", "InvNum", "InvoiceDate", "CustAddr1", "CustAddr2", "Trip", "ZipCode"] + \
        [f"Pad{i}" for i in range(7, 28)] + ["", ""]
@@ -274,3 +274,12 @@ def test_new_exports_load_after_a_stopped_load_and_a_reload(spark, exports_df, t
     before = wh.line_items().count()
     load_new(spark, ExportSet.read(records, listing), wh)
     assert wh.line_items().count() > before
+
+
+def test_staging_twice_parses_the_exports_once(spark, monkeypatch):
+    from shelfcast.plans import ingest as plans
+    from shelfcast.sources import exports
+    parses, parse = [], exports.detail_fields
+    monkeypatch.setattr(exports, "detail_fields", lambda *a, **k: parses.append(1) or parse(*a, **k))
+    assert plans.replace_staging_file(spark, data_dir("sf0.001")).count() > 0
+    assert len(parses) == 1
